@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlake.plans.quality import checks
 from revlake.plans.warehouse import marts, staging
+from revlake.session import job_dir
 from revlake.sources.raw import load_raw, read_source
+from revlake.sources.sinks import read_table, write_table
 
 
 # --- warehouse models -------------------------------------------------------
@@ -56,3 +59,59 @@ def account_activity_fct(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_raw(spark, source_dir)
     return marts.account_activity_fct(raw.accounts, raw.subscriptions, raw.feature_usage,
                                       raw.support_tickets, raw.churn_events)
+
+
+# --- data quality -----------------------------------------------------------
+
+def data_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 51 declared data tests, stored as a table and returned from it."""
+    raw = load_raw(spark, source_dir)
+    report = checks.data_quality_suite(checks.warehouse_models(raw))
+    path = write_table(report, f"{job_dir(spark, 'data_quality_suite', source_dir)}/report")
+    return read_table(spark, path)
+
+
+def usage_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.usage_id_duplicates(read_source(spark, source_dir, "feature_usage"))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.null_profile(load_raw(spark, source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.orphan_references(load_raw(spark, source_dir))
+
+
+def temporal_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.temporal_order_violations(load_raw(spark, source_dir))
+
+
+def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.domain_violations(load_raw(spark, source_dir))
+
+
+def usage_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the de-duplicated usage table and return it as stored."""
+    cleaned = checks.usage_dedupe(read_source(spark, source_dir, "feature_usage"))
+    path = write_table(cleaned, f"{job_dir(spark, 'usage_dedupe', source_dir)}/feature_usage")
+    return read_table(spark, path)
+
+
+def raw_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split each raw table into valid and quarantined rows and count them.
+
+    Each table is written once, partitioned by outcome: ``outcome=valid``
+    holds the valid rows and the other partitions the quarantined rows with
+    their reason. The report is counted from what was written.
+    """
+    raw = load_raw(spark, source_dir)
+    base = job_dir(spark, "raw_validation", source_dir)
+    stored = {}
+    for rule in checks.VALIDATION_RULES:
+        path = write_table(checks.classify_rows(raw, rule), f"{base}/{rule.table}",
+                           partition_by=["outcome"])
+        stored[rule.table] = read_table(spark, path)
+    report = checks.validation_report(stored)
+    return report.select("table_name", "rows_read", "rows_valid", "rows_bad_key",
+                         "rows_orphan", "rows_bad_dates")

@@ -32,7 +32,7 @@ def test_usage_dedupe_keeps_latest_delivery(spark):
     assert sorted(got) == sorted(expected)
     # Every kept row is a real delivery, unchanged.
     raw = spark.read.parquet(f"{folder}/feature_usage.parquet")
-    assert out.join(raw, out.columns, "left_anti").count() == 0
+    assert out.exceptAll(raw).count() == 0
     # Idempotent on its own output.
     again = latest_per_key(out, ["usage_id", "subscription_id"], ["ingested_at"])
     assert again.exceptAll(out).count() == 0 and out.exceptAll(again).count() == 0

@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlake.plans.engagement import kpis as engagement
 from revlake.plans.quality import checks
+from revlake.plans.retention import kpis as retention
+from revlake.plans.revenue import kpis as revenue
+from revlake.plans.support import kpis as support
 from revlake.plans.warehouse import marts, staging
 from revlake.session import job_dir
 from revlake.sources.raw import load_raw, read_source
@@ -115,3 +119,196 @@ def raw_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     report = checks.validation_report(stored)
     return report.select("table_name", "rows_read", "rows_valid", "rows_bad_key",
                          "rows_orphan", "rows_bad_dates")
+
+
+# --- revenue ----------------------------------------------------------------
+
+def kpi_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.kpi_mrr(read_source(spark, source_dir, "subscriptions"))
+
+
+def kpi_arr(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.kpi_arr(read_source(spark, source_dir, "subscriptions"))
+
+
+def kpi_arpu(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return revenue.kpi_arpu(raw.accounts, raw.subscriptions)
+
+
+def kpi_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return revenue.kpi_ltv(raw.accounts, raw.subscriptions)
+
+
+def mrr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.mrr_movements(read_source(spark, source_dir, "subscriptions"))
+
+
+def mrr_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.mrr_bridge(mrr_movements(spark, source_dir))
+
+
+def kpi_nrr(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.kpi_nrr(mrr_movements(spark, source_dir),
+                           read_source(spark, source_dir, "accounts"))
+
+
+def revenue_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.revenue_cohorts(mrr_movements(spark, source_dir),
+                                   read_source(spark, source_dir, "accounts"))
+
+
+def kpi_revenue_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.kpi_revenue_churn(read_source(spark, source_dir, "subscriptions"))
+
+
+# --- retention --------------------------------------------------------------
+
+def kpi_logo_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.kpi_logo_churn(read_source(spark, source_dir, "subscriptions"))
+
+
+def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return retention.cohort_retention_matrix(raw.accounts, raw.subscriptions)
+
+
+def subscription_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.subscription_survival(read_source(spark, source_dir, "subscriptions"))
+
+
+def kpi_involuntary_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return retention.kpi_involuntary_churn(raw.subscriptions, raw.churn_events)
+
+
+def kpi_trial_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return retention.kpi_trial_conversion(raw.accounts, raw.subscriptions)
+
+
+def downgrade_by_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.downgrade_by_billing(read_source(spark, source_dir, "subscriptions"))
+
+
+def time_to_churn_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return retention.time_to_churn_cohorts(raw.accounts, raw.churn_events)
+
+
+def churn_reasons_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return retention.churn_reasons_by_tier(raw.accounts, raw.churn_events)
+
+
+def churn_leading_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return retention.churn_leading_indicators(raw.subscriptions, raw.churn_events)
+
+
+def reactivation_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return retention.reactivation_value(raw.accounts, raw.subscriptions, raw.churn_events)
+
+
+def upgrade_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return retention.upgrade_funnel(raw.accounts, raw.subscriptions)
+
+
+# --- engagement -------------------------------------------------------------
+
+def kpi_active_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return engagement.kpi_active_days(raw.subscriptions, raw.feature_usage)
+
+
+def kpi_feature_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return engagement.kpi_feature_adoption(raw.accounts, raw.subscriptions, raw.feature_usage)
+
+
+def beta_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return engagement.beta_adoption(raw.subscriptions, raw.feature_usage)
+
+
+def kpi_error_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return engagement.kpi_error_rate(read_source(spark, source_dir, "feature_usage"))
+
+
+def activation_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return engagement.activation_threshold(raw.accounts, raw.subscriptions, raw.feature_usage,
+                                           raw.churn_events)
+
+
+def beta_usage_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return engagement.beta_usage_correlation(raw.subscriptions, raw.feature_usage,
+                                             raw.support_tickets)
+
+
+def usage_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return engagement.usage_daily(raw.subscriptions, raw.feature_usage)
+
+
+def feature_usage_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return engagement.feature_usage_by_tier(raw.subscriptions, raw.feature_usage)
+
+
+def usage_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return engagement.usage_spikes(read_source(spark, source_dir, "feature_usage"))
+
+
+def approx_feature_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return engagement.approx_feature_reach(raw.subscriptions, raw.feature_usage)
+
+
+# --- support ----------------------------------------------------------------
+
+def account_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return support.account_summary(raw.accounts, raw.subscriptions, raw.support_tickets)
+
+
+def kpi_support_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return support.kpi_support_health(raw.accounts, raw.support_tickets)
+
+
+def support_tipping_point(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return support.support_tipping_point(raw.support_tickets, raw.churn_events)
+
+
+def priority_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return support.priority_share(raw.accounts, raw.support_tickets)
+
+
+def support_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return support.support_latency(raw.accounts, raw.support_tickets)
+
+
+def support_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return support.support_forecast(read_source(spark, source_dir, "support_tickets"))
+
+
+def account_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return support.account_health(raw.accounts, raw.subscriptions, raw.feature_usage,
+                                  raw.support_tickets)
+
+
+def ticket_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return support.ticket_backlog_daily(read_source(spark, source_dir, "support_tickets"))
+
+
+def approx_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return support.approx_latency_quantiles(read_source(spark, source_dir, "support_tickets"))

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlake.plans.engagement import kpis as engagement
+from revlake.plans.history import changes
 from revlake.plans.quality import checks
 from revlake.plans.retention import kpis as retention
 from revlake.plans.revenue import kpis as revenue
 from revlake.plans.support import kpis as support
-from revlake.plans.warehouse import marts, staging
+from revlake.plans.warehouse import build, marts, staging
 from revlake.session import job_dir
 from revlake.sources.raw import load_raw, read_source
 from revlake.sources.sinks import read_table, write_table
@@ -312,3 +313,25 @@ def ticket_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return support.approx_latency_quantiles(read_source(spark, source_dir, "support_tickets"))
+
+
+# --- warehouse build and change history -------------------------------------
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store every mart and the data-test report; mart sizes out."""
+    return build.build_warehouse(spark, load_raw(spark, source_dir),
+                                 job_dir(spark, "warehouse_build", source_dir))
+
+
+def account_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the account change feed into the stored account dimension."""
+    path = f"{job_dir(spark, 'account_dim_upsert', source_dir)}/account_dim"
+    return changes.apply_account_feed(spark, read_source(spark, source_dir, "accounts"),
+                                      read_source(spark, source_dir, "account_updates"), path)
+
+
+def account_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the type-2 account history from the whole feed and store it."""
+    history = changes.account_scd2(read_source(spark, source_dir, "account_updates"))
+    path = write_table(history, f"{job_dir(spark, 'account_scd2', source_dir)}/account_history")
+    return read_table(spark, path)

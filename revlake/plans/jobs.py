@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlake.plans.engagement import kpis as engagement
 from revlake.plans.history import changes
+from revlake.plans.prediction import churn, pipeline
 from revlake.plans.quality import checks
 from revlake.plans.retention import kpis as retention
 from revlake.plans.revenue import kpis as revenue
@@ -335,3 +336,33 @@ def account_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     history = changes.account_scd2(read_source(spark, source_dir, "account_updates"))
     path = write_table(history, f"{job_dir(spark, 'account_scd2', source_dir)}/account_history")
     return read_table(spark, path)
+
+
+# --- churn prediction -------------------------------------------------------
+
+def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.churn_features(pipeline.activity(load_raw(spark, source_dir)))
+
+
+def churn_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return churn.churn_training_set(pipeline.activity(raw), raw.churn_events)
+
+
+def churn_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    return churn.churn_encoding(churn_training_set(spark, source_dir))
+
+
+def churn_random_forest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.random_forest(spark, load_raw(spark, source_dir),
+                                  job_dir(spark, "churn_models", source_dir))
+
+
+def churn_gbt(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.gradient_boosted(spark, load_raw(spark, source_dir),
+                                     job_dir(spark, "churn_models", source_dir))
+
+
+def churn_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.score_accounts(spark, load_raw(spark, source_dir),
+                                   job_dir(spark, "churn_models", source_dir))

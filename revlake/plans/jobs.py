@@ -366,3 +366,47 @@ def churn_gbt(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.score_accounts(spark, load_raw(spark, source_dir),
                                    job_dir(spark, "churn_models", source_dir))
+
+
+# --- staging and intermediate models ----------------------------------------
+
+def stg_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.stg_accounts(read_source(spark, source_dir, "accounts"))
+
+
+def stg_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.stg_subscriptions(read_source(spark, source_dir, "subscriptions"))
+
+
+def stg_support_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.stg_support_tickets(read_source(spark, source_dir, "support_tickets"))
+
+
+def stg_churn_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.stg_churn_events(read_source(spark, source_dir, "churn_events"))
+
+
+def account_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return marts.account_subscriptions(raw.accounts, raw.subscriptions)
+
+
+def subscription_feature_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return marts.subscription_feature_usage(raw.subscriptions, raw.feature_usage)
+
+
+def account_support(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return marts.account_support(raw.accounts, raw.support_tickets)
+
+
+def account_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return marts.account_churn(raw.accounts, raw.churn_events)
+
+
+def activity_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_raw(spark, source_dir)
+    return marts.activity_spine(raw.subscriptions, raw.feature_usage, raw.support_tickets,
+                                raw.churn_events)

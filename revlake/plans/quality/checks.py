@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions import surrogate_key
 from revlake.operators.latest import latest_per_key
 from revlake.operators.quality import (
     null_counts,
@@ -41,11 +40,11 @@ def warehouse_models(raw: RawTables, as_of: dt.date | str | None = None) -> dict
         "support_tickets": staging.stg_support_tickets(raw.support_tickets),
         "churn_events": staging.stg_churn_events(raw.churn_events),
         "feature_dim": staging.feature_dim(raw.feature_usage),
-        "account_subscriptions": revenue.withColumn(
-            "account_subscription_pk", surrogate_key("account_id", "subscription_id")),
-        "subscription_feature_usage": usage_fct,
-        "account_support": support,
-        "account_churn": churn,
+        "account_subscriptions": marts.account_subscriptions(raw.accounts, raw.subscriptions),
+        "subscription_feature_usage": marts.subscription_feature_usage(raw.subscriptions,
+                                                                       raw.feature_usage),
+        "account_support": marts.account_support(raw.accounts, raw.support_tickets),
+        "account_churn": marts.account_churn(raw.accounts, raw.churn_events),
         "account_dim": marts.account_dim(raw.accounts),
         "subscription_dim": marts.subscription_dim(raw.subscriptions),
         "revenue_fct": revenue,

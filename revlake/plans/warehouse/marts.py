@@ -80,8 +80,12 @@ def account_subscriptions(accounts: DataFrame, subscriptions: DataFrame) -> Data
         F.col("end_date").alias("subscription_end_date"), "mrr_amount", "arr_amount",
         "upgrade_flag", "downgrade_flag", "billing_frequency", "auto_renew_flag")
     joined = a.join(s, "account_id", "left")
-    return joined.withColumn(
-        "account_subscription_pk", surrogate_key("account_id", "subscription_id"))
+    return joined.select(
+        surrogate_key("account_id", "subscription_id").alias("account_subscription_pk"),
+        "account_id", "subscription_id", "account_name", "industry", "country",
+        "account_signup_date", "referral_source", "plan_tier", "number_of_seats", "is_trial",
+        "churn_flag", "subscription_start_date", "subscription_end_date", "mrr_amount",
+        "arr_amount", "upgrade_flag", "downgrade_flag", "billing_frequency", "auto_renew_flag")
 
 
 def revenue_fct(accounts: DataFrame, subscriptions: DataFrame,
@@ -108,8 +112,8 @@ def revenue_fct(accounts: DataFrame, subscriptions: DataFrame,
     )
 
 
-def feature_usage_fct(subscriptions: DataFrame, feature_usage: DataFrame) -> DataFrame:
-    """Uses, seconds and errors per subscription and named feature.
+def subscription_feature_usage(subscriptions: DataFrame, feature_usage: DataFrame) -> DataFrame:
+    """Uses, seconds and errors per subscription and named feature, all subscription columns.
 
     Usage is summed per (subscription, feature) before it meets the
     subscriptions, so the join sees one row per pair however hot a
@@ -121,15 +125,21 @@ def feature_usage_fct(subscriptions: DataFrame, feature_usage: DataFrame) -> Dat
                 .agg(F.sum("usage_count").alias("total_usage_count"),
                      F.sum("usage_duration_secs").alias("total_usage_duration_secs"),
                      F.sum("error_count").alias("total_error_count")))
-    subs = subscriptions.select(
-        "subscription_id", "account_id", "plan_tier", "is_trial", "upgrade_flag",
-        "downgrade_flag", "churn_flag", "billing_frequency", "auto_renew_flag")
-    joined = per_pair.join(subs, "subscription_id", "inner")
+    joined = per_pair.join(staging.stg_subscriptions(subscriptions), "subscription_id", "inner")
     feature_fk = F.md5(F.col("feature_name"))
     return joined.select(
         surrogate_key(F.col("subscription_id"), feature_fk).alias("subscription_feature_usage_pk"),
         "subscription_id", "account_id", feature_fk.alias("feature_fk"), "feature_name",
-        "plan_tier", "is_trial", "upgrade_flag", "downgrade_flag", "churn_flag",
+        "start_date", "end_date", "plan_tier", "number_of_seats", "mrr_amount", "arr_amount",
+        "is_trial", "upgrade_flag", "downgrade_flag", "churn_flag", "billing_frequency",
+        "auto_renew_flag", "total_usage_count", "total_usage_duration_secs", "total_error_count")
+
+
+def feature_usage_fct(subscriptions: DataFrame, feature_usage: DataFrame) -> DataFrame:
+    """Usage fact: the per-feature totals without dates, seats, MRR and ARR."""
+    return subscription_feature_usage(subscriptions, feature_usage).select(
+        "subscription_feature_usage_pk", "subscription_id", "account_id", "feature_fk",
+        "feature_name", "plan_tier", "is_trial", "upgrade_flag", "downgrade_flag", "churn_flag",
         "billing_frequency", "auto_renew_flag", "total_usage_count",
         "total_usage_duration_secs", "total_error_count")
 
@@ -148,23 +158,30 @@ def _ticket_totals(support_tickets: DataFrame) -> DataFrame:
     ))
 
 
-def support_tickets_fct(accounts: DataFrame, support_tickets: DataFrame) -> DataFrame:
-    """Ticket counts, totals and averages per account, accounts without tickets kept.
+SUPPORT_MEASURES = [
+    "total_satisfaction_scores", "total_support_tickets", "total_resolution_time_hours",
+    "total_first_response_time_minutes", "total_satisfaction_score", "total_escalated_tickets",
+    "total_unescalated_tickets", *[f"total_{p}_priority" for p in PRIORITIES],
+    "average_resolution_time_hours", "average_first_response_time_minutes",
+    "average_satisfaction_score",
+]
+
 
-    Time averages divide by all tickets (open ones too); the satisfaction
-    average divides by the scored tickets only.
+def account_support(accounts: DataFrame, support_tickets: DataFrame) -> DataFrame:
+    """Ticket counts, totals and averages per account, with all account columns.
+
+    Accounts without tickets are kept with zero counts. Time averages divide
+    by all tickets (open ones too); the satisfaction average divides by the
+    scored tickets only.
     """
     totals = _ticket_totals(support_tickets)
     counts = ["total_satisfaction_scores", "total_support_tickets",
               "total_escalated_tickets", "total_unescalated_tickets",
               *[f"total_{p}_priority" for p in PRIORITIES]]
-    j = staging.stg_accounts(accounts).select(*FACT_ACCOUNT_COLUMNS).join(
-        totals, "account_id", "left").fillna(0, subset=counts)
+    j = staging.stg_accounts(accounts).join(totals, "account_id", "left").fillna(
+        0, subset=counts)
     return j.select(
-        *FACT_ACCOUNT_COLUMNS, "total_satisfaction_scores", "total_support_tickets",
-        "total_resolution_time_hours", "total_first_response_time_minutes",
-        "total_satisfaction_score", "total_escalated_tickets", "total_unescalated_tickets",
-        *[f"total_{p}_priority" for p in PRIORITIES],
+        *staging.ACCOUNT_COLUMNS, *SUPPORT_MEASURES[:-3],
         safe_ratio("total_resolution_time_hours", "total_support_tickets")
         .alias("average_resolution_time_hours"),
         safe_ratio("total_first_response_time_minutes", "total_support_tickets")
@@ -174,6 +191,12 @@ def support_tickets_fct(accounts: DataFrame, support_tickets: DataFrame) -> Data
     )
 
 
+def support_tickets_fct(accounts: DataFrame, support_tickets: DataFrame) -> DataFrame:
+    """Support fact: ``account_support`` without name, signup date and seats."""
+    return account_support(accounts, support_tickets).select(
+        *FACT_ACCOUNT_COLUMNS, *SUPPORT_MEASURES)
+
+
 def _churn_totals(churn_events: DataFrame) -> DataFrame:
     """Per-account churn counts plus the latest event, in one aggregate.
 
@@ -197,8 +220,17 @@ def _churn_totals(churn_events: DataFrame) -> DataFrame:
     )
 
 
-def churn_events_fct(accounts: DataFrame, churn_events: DataFrame) -> DataFrame:
-    """Churn counts per account and the date and state of its latest event.
+CHURN_MEASURES = [
+    "total_churn_events", "total_refunds", "total_reactivations", "total_refund_amount_usd",
+    "total_preceding_downgrade_flags", "total_preceding_upgrade_flags",
+    *[f"total_{r}_reason_code" for r in REASON_CODES],
+    *[f"total_feedback_{name}" for _, name in FEEDBACK_PHRASES], "total_feedback_not_given",
+    "average_refund_amount", "last_churn_event_date", "currently_active",
+]
+
+
+def account_churn(accounts: DataFrame, churn_events: DataFrame) -> DataFrame:
+    """Churn counts per account, the latest event's date and state, all account columns.
 
     An account without events behaves as one all-NULL event: its counts are
     0, except ``total_feedback_not_given`` which is 1, and
@@ -209,10 +241,9 @@ def churn_events_fct(accounts: DataFrame, churn_events: DataFrame) -> DataFrame:
               "total_preceding_downgrade_flags", "total_preceding_upgrade_flags",
               *[f"total_{r}_reason_code" for r in REASON_CODES],
               *[f"total_feedback_{name}" for _, name in FEEDBACK_PHRASES]]
-    j = staging.stg_accounts(accounts).select(*FACT_ACCOUNT_COLUMNS).join(
-        totals, "account_id", "left")
+    j = staging.stg_accounts(accounts).join(totals, "account_id", "left")
     return j.select(
-        *FACT_ACCOUNT_COLUMNS,
+        *staging.ACCOUNT_COLUMNS,
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts[:3]],
         "total_refund_amount_usd",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts[3:]],
@@ -224,6 +255,11 @@ def churn_events_fct(accounts: DataFrame, churn_events: DataFrame) -> DataFrame:
     )
 
 
+def churn_events_fct(accounts: DataFrame, churn_events: DataFrame) -> DataFrame:
+    """Churn fact: ``account_churn`` without name, signup date and seats."""
+    return account_churn(accounts, churn_events).select(*FACT_ACCOUNT_COLUMNS, *CHURN_MEASURES)
+
+
 # --- daily account activity -------------------------------------------------
 
 _TICKET_DAY_MEASURES = {
@@ -305,6 +341,24 @@ def churn_days(churn_events: DataFrame) -> DataFrame:
                  joined_distinct("feedback_text").alias("churn_feedback_text")))
 
 
+def activity_spine(subscriptions: DataFrame, feature_usage: DataFrame,
+                   support_tickets: DataFrame, churn_events: DataFrame) -> DataFrame:
+    """Every distinct (account_id, day) with usage, a ticket or a churn event.
+
+    Usage days count when the subscription exists; churn days exclude
+    reactivations; a NULL day is kept as a value of its own. Each source is
+    reduced to distinct keys before the union, so the final distinct only
+    sees one row per source and key.
+    """
+    usage = (feature_usage.select("subscription_id", "usage_date").distinct()
+             .join(subscriptions.select("subscription_id", "account_id"), "subscription_id")
+             .select("account_id", F.col("usage_date").alias("activity_date")))
+    tickets = support_tickets.select("account_id", F.col("submitted_at").alias("activity_date"))
+    churn = (churn_events.where(F.col("is_reactivation") == F.lit(False))
+             .select("account_id", F.col("churn_date").alias("activity_date")))
+    return usage.union(tickets.distinct()).union(churn.distinct()).distinct()
+
+
 ACTIVITY_COLUMNS = [
     "account_date_pk", "account_id", "activity_date", "account_name", "industry", "country",
     "signup_date", "referral_source", "plan_tier", "number_of_seats", "is_trial",

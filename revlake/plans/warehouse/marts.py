@@ -310,19 +310,22 @@ def ticket_days(support_tickets: DataFrame) -> DataFrame:
 def usage_days(subscriptions: DataFrame, feature_usage: DataFrame) -> DataFrame:
     """Usage measures per (account_id, usage day), through the subscription.
 
-    Usage is first reduced per (subscription, day, feature) so that the join
-    to subscriptions never sees a hot subscription's raw rows; the distinct
-    feature count is then exact from one row per feature.
+    Usage meets subscriptions first: Spark broadcasts the subscriptions when
+    they are measured small, and otherwise shuffles both sides, where
+    adaptive execution splits the partition of a subscription carrying a
+    large share of usage across tasks. Two hash aggregates follow, first per
+    (account, day, feature), which makes the distinct feature count a plain
+    count, then per (account, day); both combine map-side.
     """
-    per_sub = (feature_usage.groupBy("subscription_id", "usage_date", "feature_name")
-               .agg(count_when(F.col("is_beta_feature")).alias("beta_rows"),
-                    F.sum("usage_count").alias("usage_count"),
-                    F.sum("usage_duration_secs").alias("usage_duration_secs"),
-                    F.sum("error_count").alias("error_count")))
-    joined = per_sub.join(subscriptions.select("subscription_id", "account_id"),
-                          "subscription_id", "inner")
-    return (joined.groupBy("account_id", F.col("usage_date").alias("activity_date"))
-            .agg(F.size(F.collect_set("feature_name")).cast("long").alias("total_features_used"),
+    joined = feature_usage.join(subscriptions.select("subscription_id", "account_id"),
+                                "subscription_id", "inner")
+    per_feature = joined.groupBy("account_id", "usage_date", "feature_name").agg(
+        count_when(F.col("is_beta_feature")).alias("beta_rows"),
+        F.sum("usage_count").alias("usage_count"),
+        F.sum("usage_duration_secs").alias("usage_duration_secs"),
+        F.sum("error_count").alias("error_count"))
+    return (per_feature.groupBy("account_id", F.col("usage_date").alias("activity_date"))
+            .agg(F.count("feature_name").alias("total_features_used"),
                  F.sum("beta_rows").alias("total_beta_features_used"),
                  F.sum("usage_count").alias("total_usage_count"),
                  F.sum("usage_duration_secs").alias("total_usage_duration_secs"),

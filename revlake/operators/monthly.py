@@ -8,9 +8,10 @@ each subscription contributes two signed deltas (``+v`` at ``first``,
 ``-v`` after ``last``) and an account's value in month ``m`` is the running
 sum of its deltas up to ``m``.
 
-The running sum is a window partitioned by account: an account holds one
-row per month of its grid plus two per subscription, so no partition grows
-with the size of the data set, only with its date span.
+The running sum is a window partitioned by account over one grid row and at
+most one summed delta row per month, so no partition grows with the size of
+the data set or with an account's number of subscriptions, only with the
+date span.
 """
 
 from __future__ import annotations
@@ -64,10 +65,14 @@ def running_state(grid: DataFrame, deltas: DataFrame, name: str) -> DataFrame:
     Grid and deltas are stacked and summed by one window per account; deltas
     dated before the grid starts still count.
     """
+    # Deltas are summed per (account, month) first, map-side, so an account's
+    # window holds at most two rows per month whatever its number of
+    # subscriptions.
+    per_month = deltas.groupBy("account_id", "month").agg(
+        F.sum(F.col("delta").cast("long")).alias("delta"))
     stacked = grid.select("account_id", "month", F.lit(0).cast("long").alias("delta"),
                           F.lit(True).alias("_grid")).unionByName(
-        deltas.select("account_id", "month", F.col("delta").cast("long"),
-                      F.lit(False).alias("_grid")))
+        per_month.select("account_id", "month", "delta", F.lit(False).alias("_grid")))
     w = (Window.partitionBy("account_id").orderBy("month")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return (stacked.withColumn(name, F.sum("delta").over(w)).where(F.col("_grid"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions import month_diff, safe_ratio
 from revlake.operators import monthly
+from revlake.operators.sequence import carry_forward
 from revlake.plans.warehouse.marts import as_of_literal, revenue_fct
 
 
@@ -95,8 +96,9 @@ def kpi_involuntary_churn(subscriptions: DataFrame, churn_events: DataFrame,
 
     The then-current subscription is found by an as-of merge: subscriptions
     and events of an account are stacked in time order and each event takes
-    the last subscription seen before it, so no event is paired with every
-    subscription of its account.
+    the last subscription seen before it (``carry_forward`` over month
+    buckets), so no event is paired with every subscription of its account
+    and no account's rows all land in one task.
     """
     subs = subscriptions.where(F.col("start_date").isNotNull()).select(
         "account_id", F.col("start_date").alias("t"), F.lit(0).alias("kind"),
@@ -107,10 +109,8 @@ def kpi_involuntary_churn(subscriptions: DataFrame, churn_events: DataFrame,
         "account_id", F.col("churn_date").alias("t"), F.lit(1).alias("kind"),
         F.col("churn_event_id").alias("tie"),
         F.lit(None).cast("struct<flag:boolean>").alias("sub"), "reason_code")
-    w = (Window.partitionBy("account_id").orderBy(F.col("t").asc_nulls_first(), "kind", "tie")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = subs.unionByName(events).withColumn(
-        "_current", F.last("sub", ignorenulls=True).over(w))
+    merged = carry_forward(subs.unionByName(events), ["account_id"], ["t", "kind", "tie"], "sub",
+                           F.trunc("t", "month"), "_current", include_current=True)
     ev = merged.where(F.col("kind") == 1).select(
         F.when(F.col("t").isNotNull(), F.col("_current.flag")).alias("auto_renew_flag"),
         "reason_code")

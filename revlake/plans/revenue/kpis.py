@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions import month_diff, safe_ratio
 from revlake.operators import monthly
+from revlake.operators.sequence import carry_forward
 from revlake.plans.warehouse.marts import as_of_literal
 
 
@@ -183,10 +184,15 @@ def kpi_revenue_churn(subscriptions: DataFrame,
         F.sum("delta").alias("delta"))
     churned = ranged.groupBy(F.add_months(F.col("last_month"), 1).alias("month")).agg(
         F.sum("_v").alias("churned_mrr"))
-    ordered = subscriptions.where(F.col("start_date").isNotNull())
-    w = Window.partitionBy("account_id").orderBy("start_date", "subscription_id")
-    prev = F.coalesce(F.lag(value).over(w), F.lit(0).cast("long"))
-    downs = (ordered.select("start_date", "downgrade_flag", value.alias("_v"), prev.alias("_p"))
+    # The previous subscription of the same account in (start_date,
+    # subscription_id) order, carried per month bucket so that an account
+    # with very many subscriptions is spread over many tasks.
+    ordered = (subscriptions.where(F.col("start_date").isNotNull())
+               .withColumn("_self", F.struct(value.alias("v"))))
+    with_prev = carry_forward(ordered, ["account_id"], ["start_date", "subscription_id"], "_self",
+                              F.trunc("start_date", "month"), "_prev")
+    prev = F.coalesce(F.col("_prev.v"), F.lit(0).cast("long"))
+    downs = (with_prev.select("start_date", "downgrade_flag", value.alias("_v"), prev.alias("_p"))
              .where((F.col("downgrade_flag") == F.lit(True)) & (F.col("start_date") <= day))
              .groupBy(F.trunc("start_date", "month").alias("month"))
              .agg(F.sum(F.greatest(F.col("_p") - F.col("_v"), F.lit(0).cast("long")))

@@ -6,10 +6,10 @@ escalations the number of those tickets escalated; it is frustrated when
 the CSAT is below 3.0 or escalations exceed 2. The first frustrated day
 raises one alert.
 
-Tickets of one day count together, so a day is only judged once the
+Tickets of one day count together, so a day is only evaluated once the
 stream's watermark on ``submitted_at`` has passed it: the account's state
-holds the running totals of judged days plus the totals of days still
-open, and an event-time timeout judges them when the watermark moves on,
+holds the running totals of evaluated days plus the totals of days still
+open, and an event-time timeout evaluates them when the watermark moves on,
 even if the account files nothing more. State is kept per account across
 restarts in the checkpoint; alerts go to a file sink, exactly once.
 """
@@ -36,7 +36,7 @@ OUTPUT_SCHEMA = ("account_id string, alert_day date, running_csat double, "
 STATE_SCHEMA = "score_sum double, scored long, escalated long, alerted boolean, open_days string"
 
 
-def _judge(account_id: str, state: GroupState, new_rows: list[pd.DataFrame]) -> list[tuple]:
+def _evaluate_days(account_id: str, state: GroupState, new_rows: list[pd.DataFrame]) -> list[tuple]:
     if state.exists:
         score_sum, scored, escalated, alerted, open_json = state.get
         open_days = {int(k): v for k, v in json.loads(open_json).items()}
@@ -72,7 +72,7 @@ def _judge(account_id: str, state: GroupState, new_rows: list[pd.DataFrame]) ->
 def _alerts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (account_id,) = key
     rows = [] if state.hasTimedOut else list(batches)
-    found = _judge(account_id, state, rows)
+    found = _evaluate_days(account_id, state, rows)
     if found:
         yield pd.DataFrame(found, columns=["account_id", "alert_day", "running_csat",
                                            "running_escalations"])

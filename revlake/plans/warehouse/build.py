@@ -11,6 +11,7 @@ reported, never raised.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,15 +54,19 @@ def mart_frames(raw: RawTables, as_of: dt.date | str | None = None) -> dict[str,
 
 
 def build_warehouse(spark: SparkSession, raw: RawTables, target_dir: str,
-                    as_of: dt.date | str | None = None) -> DataFrame:
+                    as_of: dt.date | str | None = None, parallel_writes: int = 4) -> DataFrame:
     """Write the seven marts and the data-test report under ``target_dir``.
 
     Returns one row per mart with its stored row count.
     """
     publish_views(staged_tables(raw))
-    stored = {}
-    for name, df in mart_frames(raw, as_of).items():
-        stored[name] = read_table(spark, write_table(df, f"{target_dir}/marts/{name}"))
+    frames = mart_frames(raw, as_of)
+    # The marts are independent: submitting their writes from a few threads
+    # lets their stages share the cluster instead of running one by one.
+    with ThreadPoolExecutor(max_workers=min(len(frames), parallel_writes)) as pool:
+        paths = dict(zip(frames, pool.map(
+            lambda item: write_table(item[1], f"{target_dir}/marts/{item[0]}"), frames.items())))
+    stored = {name: read_table(spark, path) for name, path in paths.items()}
     models = checks.warehouse_models(raw, as_of)
     models.update(stored)
     models["account_support"] = stored["support_tickets_fct"]

@@ -147,3 +147,41 @@ def test_warehouse_build_counts_and_report(spark):
     assert len(counts) == 7
     for name, n in counts.items():
         assert getattr(jobs, name)(spark, folder).count() == n
+
+
+def test_build_rerun_after_interrupted_write_gives_same_marts(spark):
+    from revlake.plans.warehouse import build
+
+    folder = table_dir("sf0.001")
+    raw = load_raw(spark, folder)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
+    first = {r.mart: r.row_count for r in build.build_warehouse(spark, raw, target).collect()}
+    clean_df = spark.read.parquet(f"{target}/marts/account_activity_fct")
+    clean, schema = clean_df.collect(), clean_df.schema
+    # Leave a half-written mart behind, as a run stopped during its write would.
+    mart = f"{target}/marts/account_activity_fct"
+    for name in os.listdir(mart):
+        if name.startswith("part-") or name == "_SUCCESS":
+            os.remove(os.path.join(mart, name))
+    spark.createDataFrame(clean[:3], schema).write.mode("append").parquet(mart)
+    os.remove(os.path.join(mart, "_SUCCESS"))
+    again = {r.mart: r.row_count for r in build.build_warehouse(spark, raw, target).collect()}
+    assert again == first
+    assert_same_rows([tuple(r) for r in spark.read.parquet(mart).collect()],
+                     [tuple(r) for r in clean])
+
+
+def test_upsert_recovers_from_interrupted_write(spark):
+    folder = table_dir("odd")
+    raw = load_raw(spark, folder)
+    updates = spark.read.parquet(f"{folder}/account_updates.parquet")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/account_dim"
+    clean = [tuple(r) for r in changes.apply_account_feed(spark, raw.accounts, updates,
+                                                          path).collect()]
+    # A write stopped part way: some files, no completion marker.
+    broken = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/account_dim"
+    marts.account_dim(raw.accounts).limit(5).write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    again = [tuple(r) for r in changes.apply_account_feed(spark, raw.accounts, updates,
+                                                          broken).collect()]
+    assert_same_rows(again, clean)

@@ -112,14 +112,18 @@ def activation_threshold(accounts: DataFrame, subscriptions: DataFrame,
     return g.withColumn("churn_rate", safe_ratio("churned_accounts", "accounts"))
 
 
-def _pearson(x: str, y: str) -> F.Column:
+def _pearson(x: F.Column, y: F.Column) -> F.Column:
     """Population correlation; NULL for fewer than two points or zero variance."""
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
 def beta_usage_correlation(subscriptions: DataFrame, feature_usage: DataFrame,
                            support_tickets: DataFrame) -> DataFrame:
-    """Correlation over accounts of beta-usage share with CSAT and with upgrade rate."""
+    """Correlation over accounts of beta-usage share with CSAT and with upgrade rate.
+
+    The three per-account measures are joined once; each correlation then
+    uses only the accounts where both of its measures are defined.
+    """
     per_sub = feature_usage.groupBy("subscription_id").agg(
         count_when(F.col("is_beta_feature")).alias("_beta"),
         F.count("is_beta_feature").alias("_flagged"))
@@ -128,18 +132,17 @@ def beta_usage_correlation(subscriptions: DataFrame, feature_usage: DataFrame,
                                        F.sum("_flagged").alias("_flagged"))
             .select("account_id", safe_ratio("_beta", "_flagged").alias("beta_share"))
             .where(F.col("beta_share").isNotNull()))
-    csat = (support_tickets.groupBy("account_id")
-            .agg(F.avg("satisfaction_score").alias("csat")).where(F.col("csat").isNotNull()))
+    csat = support_tickets.groupBy("account_id").agg(F.avg("satisfaction_score").alias("csat"))
     upgrade = subscriptions.groupBy("account_id").agg(
         safe_ratio(count_when(F.col("upgrade_flag")), F.count(F.lit(1))).alias("upgrade_rate"))
-    both = beta.join(csat, "account_id").agg(
-        F.count(F.lit(1)).alias("n_csat"), _pearson("beta_share", "csat").alias("corr_beta_csat"))
-    ups = beta.join(upgrade, "account_id").agg(
-        F.count(F.lit(1)).alias("n_upgrade"),
-        _pearson("beta_share", "upgrade_rate").alias("corr_beta_upgrade"))
-    return both.select("n_csat", "corr_beta_csat",
-                       ups.select("n_upgrade").scalar().alias("n_upgrade"),
-                       ups.select("corr_beta_upgrade").scalar().alias("corr_beta_upgrade"))
+    j = beta.join(csat, "account_id", "left").join(upgrade, "account_id", "left")
+    b, c, u = F.col("beta_share"), F.col("csat"), F.col("upgrade_rate")
+    with_c, with_u = c.isNotNull(), u.isNotNull()
+    return j.agg(
+        F.count_if(with_c).alias("n_csat"),
+        _pearson(F.when(with_c, b), c).alias("corr_beta_csat"),
+        F.count_if(with_u).alias("n_upgrade"),
+        _pearson(F.when(with_u, b), u).alias("corr_beta_upgrade"))
 
 
 def usage_daily(subscriptions: DataFrame, feature_usage: DataFrame) -> DataFrame:

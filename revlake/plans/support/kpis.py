@@ -163,36 +163,41 @@ def support_forecast(support_tickets: DataFrame, as_of: dt.date | str | None = N
     """Least-squares trend of weekly ticket counts per priority, projected ahead.
 
     With weeks indexed 0..N-1 and empty weeks counting zero, the fit needs
-    only the ticket count and the sum of week indexes per priority; the
-    sums over indexes are closed forms, so no dense week grid is built.
+    only each priority's ticket count and the sum of its tickets' week
+    indexes; the sums over the indexes themselves are closed forms. Week
+    numbers are counted from a fixed Monday, so one pass over the tickets
+    yields every sum together with the first week, with no dense week grid
+    and no second pass.
     """
     day = as_of_literal(as_of)
     t = support_tickets.where(F.col("submitted_at").isNotNull())
-    first_week = t.agg(F.trunc(F.min("submitted_at"), "week")).scalar()
-    last_week = F.trunc(day, "week")
-    week_idx = (F.datediff(F.trunc("submitted_at", "week"), first_week) / 7).cast("long")
-    in_range = F.trunc("submitted_at", "week") <= last_week
-    sums = t.where(in_range).agg(*[
-        F.struct(F.count_if(F.col("priority") == p).cast("double").alias("sy"),
-                 F.coalesce(F.sum(F.when(F.col("priority") == p, week_idx)), F.lit(0))
-                 .cast("double").alias("sxy")).alias(f"p{i}")
-        for i, p in enumerate(FORECAST_PRIORITIES)])
-    n = (F.datediff(last_week, first_week) / 7 + 1).cast("double")
-    rows = sums.select(n.alias("n"), F.explode(F.array(*[
-        F.struct(F.lit(p).alias("priority"), F.col(f"p{i}.sy").alias("sy"),
-                 F.col(f"p{i}.sxy").alias("sxy"))
-        for i, p in enumerate(FORECAST_PRIORITIES)])).alias("r"))
+    epoch = F.lit(dt.date(1970, 1, 5))  # a Monday
+    week_no = (F.datediff(F.trunc("submitted_at", "week"), epoch) / 7).cast("long")
+    last_no = (F.datediff(F.trunc(day, "week"), epoch) / 7).cast("long")
+    in_range = week_no <= last_no
+    sums = t.agg(
+        F.min(week_no).alias("w0"),
+        *[F.struct(F.count_if(in_range & (F.col("priority") == p)).cast("double").alias("sy"),
+                   F.coalesce(F.sum(F.when(in_range & (F.col("priority") == p), week_no)),
+                              F.lit(0)).cast("double").alias("s_abs")).alias(f"p{i}")
+          for i, p in enumerate(FORECAST_PRIORITIES)])
+    n = (last_no - F.col("w0") + 1).cast("double")
+    rows = sums.where(F.col("w0").isNotNull()).select(
+        "w0", n.alias("n"), F.explode(F.array(*[
+            F.struct(F.lit(p).alias("priority"), F.col(f"p{i}.sy").alias("sy"),
+                     (F.col(f"p{i}.s_abs") - F.col(f"p{i}.sy") * F.col("w0")).alias("sxy"))
+            for i, p in enumerate(FORECAST_PRIORITIES)])).alias("r"))
     sx = F.col("n") * (F.col("n") - 1) / 2
     sxx = (F.col("n") - 1) * F.col("n") * (2 * F.col("n") - 1) / 6
     slope = F.try_divide(F.col("n") * F.col("r.sxy") - sx * F.col("r.sy"),
                          F.col("n") * sxx - sx * sx)
     fit = rows.where(F.col("n") >= 1).select(
-        F.col("r.priority").alias("priority"), "n", slope.alias("b"),
+        F.col("r.priority").alias("priority"), "w0", "n", slope.alias("b"),
         ((F.col("r.sy") - slope * sx) / F.col("n")).alias("a"))
-    future = fit.select("priority", "a", "b", F.explode(F.sequence(
+    future = fit.select("priority", "w0", "a", "b", F.explode(F.sequence(
         F.col("n").cast("int"), (F.col("n") + horizon - 1).cast("int"))).alias("i"))
-    return future.select("priority",
-                         F.date_add(F.lit(first_week), F.col("i") * 7).alias("week_start"),
+    week_start = F.date_add(epoch, ((F.col("w0") + F.col("i")) * 7).cast("int"))
+    return future.select("priority", week_start.alias("week_start"),
                          (F.col("a") + F.col("b") * F.col("i")).alias("forecast"))
 
 

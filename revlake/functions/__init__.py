@@ -9,3 +9,8 @@ from revlake.functions.columns import (
     safe_ratio,
     surrogate_key,
 )
+
+__all__ = [
+    "NULL_KEY_TOKEN", "category_counts", "count_when", "joined_distinct", "month_diff",
+    "safe_ratio", "surrogate_key",
+]

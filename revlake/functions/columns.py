@@ -67,7 +67,3 @@ def joined_distinct(col: str | Column, sep: str = ", ") -> Column:
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den`` as a double, NULL when ``den`` is 0 or either is NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
-
-
-def to_bigint(c: str | Column) -> Column:
-    return _col(c).cast("long")

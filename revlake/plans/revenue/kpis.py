@@ -68,9 +68,6 @@ def kpi_ltv(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 # --- MRR movements ----------------------------------------------------------
 
-MOVEMENTS = ["new", "expansion", "contraction", "churned", "reactivation", "unchanged"]
-
-
 def mrr_movements(subscriptions: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Opening and closing MRR per account and month, with the movement class.
 

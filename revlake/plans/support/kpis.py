@@ -81,19 +81,17 @@ def ticket_day_running(support_tickets: DataFrame) -> DataFrame:
         F.sum("_e").over(w).alias("running_escalations"))
 
 
-def frustrated(running: DataFrame, csat: float = FRUSTRATION_CSAT,
-               escalations: int = FRUSTRATION_ESCALATIONS) -> DataFrame:
-    """Rows of ``ticket_day_running`` on which the account is frustrated."""
-    return running.where((F.col("running_csat") < csat)
-                         | (F.col("running_escalations") > escalations))
+def is_frustrated(csat: F.Column, escalations: F.Column) -> F.Column:
+    """Running CSAT below the threshold, or running escalations above it."""
+    return (csat < FRUSTRATION_CSAT) | (escalations > FRUSTRATION_ESCALATIONS)
 
 
 def support_tipping_point(support_tickets: DataFrame, churn_events: DataFrame,
                           window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """Churn within ``window_days`` for frustrated accounts against the others."""
     running = ticket_day_running(support_tickets)
-    hit = F.when((F.col("running_csat") < FRUSTRATION_CSAT)
-                 | (F.col("running_escalations") > FRUSTRATION_ESCALATIONS), F.col("day"))
+    hit = F.when(is_frustrated(F.col("running_csat"), F.col("running_escalations")),
+                 F.col("day"))
     per = running.groupBy("account_id").agg(F.min(hit).alias("_first_hit"),
                                             F.max("day").alias("_last"))
     per = per.select("account_id", F.col("_first_hit").isNotNull().alias("frustrated"),

@@ -410,3 +410,11 @@ def activity_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_raw(spark, source_dir)
     return marts.activity_spine(raw.subscriptions, raw.feature_usage, raw.support_tickets,
                                 raw.churn_events)
+
+
+def subscription_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge today's subscriptions snapshot into their stored type-2 history."""
+    path = f"{job_dir(spark, 'subscription_history', source_dir)}/history"
+    return changes.apply_snapshot(
+        spark, read_source(spark, source_dir, "subscriptions"), "subscription_id",
+        changes.SUBSCRIPTION_TRACKED, marts.as_of_literal(None), path)

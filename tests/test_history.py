@@ -185,3 +185,33 @@ def test_upsert_recovers_from_interrupted_write(spark):
     again = [tuple(r) for r in changes.apply_account_feed(spark, raw.accounts, updates,
                                                           broken).collect()]
     assert_same_rows(again, clean)
+
+
+def test_snapshot_history_versions_and_idempotence(spark):
+    # Made-up snapshots of two subscriptions over three days.
+    schema = "subscription_id string, plan_tier string, mrr_amount long"
+    day = [F.lit(dt.date(2024, 1, d)) for d in (1, 2, 3)]
+    s1 = spark.createDataFrame([("s1", "Basic", 10), ("s2", "Pro", None)], schema)
+    s2 = spark.createDataFrame([("s1", "Pro", 20), ("s2", "Pro", None), ("s3", None, 5)], schema)
+    s3 = spark.createDataFrame([("s3", None, 5)], schema)
+    tracked = ["plan_tier", "mrr_amount"]
+    h = changes.merge_snapshot(changes.empty_history(s1, "subscription_id", tracked), s1,
+                               "subscription_id", tracked, day[0])
+    h = changes.merge_snapshot(h, s2, "subscription_id", tracked, day[1])
+    h = changes.merge_snapshot(h, s3, "subscription_id", tracked, day[2])
+    again = changes.merge_snapshot(h, s3, "subscription_id", tracked, day[2])
+    d = dt.date
+    want = [("s1", "Basic", 10, d(2024, 1, 1), d(2024, 1, 2), False),
+            ("s1", "Pro", 20, d(2024, 1, 2), None, True),
+            ("s2", "Pro", None, d(2024, 1, 1), None, True),
+            ("s3", None, 5, d(2024, 1, 2), None, True)]
+    assert_same_rows([tuple(r) for r in h.collect()], want)
+    assert_same_rows([tuple(r) for r in again.collect()], want)
+
+
+def test_subscription_history_job_is_idempotent(spark):
+    folder = table_dir("sf0.001")
+    first = [tuple(r) for r in jobs.subscription_history(spark, folder).collect()]
+    second = [tuple(r) for r in jobs.subscription_history(spark, folder).collect()]
+    assert_same_rows(second, first)
+    assert len(first) == load_raw(spark, folder).subscriptions.count()

@@ -9,6 +9,7 @@ falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -43,13 +44,21 @@ def build_session(master: str | None = None, app_name: str = "revlake",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent: jobs must not invent a local folder.
+    Also makes sure the context checkpoints there, so ``checkpoint()`` works.
+    A session with no such folder may only run in local mode, where a fresh
+    scratch folder stands in; on a cluster the call fails, because a
+    machine-local folder would not be reachable from the executors.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder that every "
-            "executor can reach before running jobs that write tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder that every "
+                "executor can reach before running jobs that write tables")
+        value = tempfile.mkdtemp(prefix="revlake-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 

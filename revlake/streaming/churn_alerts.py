@@ -36,6 +36,10 @@ OUTPUT_SCHEMA = ("account_id string, alert_day date, running_csat double, "
 STATE_SCHEMA = "score_sum double, scored long, escalated long, alerted boolean, open_days string"
 
 
+# Version of the state layout (per-account totals); checkpoints written under another
+# version are not resumed, so a layout change starts the stream afresh.
+STATE_VERSION = 1
+
 def _evaluate_days(account_id: str, state: GroupState, new_rows: list[pd.DataFrame]) -> list[tuple]:
     if state.exists:
         score_sum, scored, escalated, alerted, open_json = state.get

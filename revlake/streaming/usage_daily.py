@@ -36,6 +36,10 @@ STATE_SCHEMA = ("rows long, uses long, secs long, errs long, n_uses long, n_secs
 MEASURES = [("usage_count", "uses"), ("usage_duration_secs", "secs"), ("error_count", "errs")]
 
 
+# Version of the state layout (per-day totals); checkpoints written under another
+# version are not resumed, so a layout change starts the stream afresh.
+STATE_VERSION = 1
+
 def deadline(lateness_days: int):
     """Midnight at the start of day ``usage_date + 1 + L``, in load-time terms."""
     return F.date_add(F.col("usage_date"), 1 + lateness_days).cast("timestamp_ntz")

@@ -25,6 +25,10 @@ PAYLOAD = ["usage_date", "feature_name", "usage_count", "usage_duration_secs", "
            "is_beta_feature"]
 
 
+# Version of the state layout (per-key earliest rows); checkpoints written under another
+# version are not resumed, so a layout change starts the stream afresh.
+STATE_VERSION = 1
+
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Per key: the earliest delivery so far and the batches it was first and last seen."""
     earliest = F.min(F.struct("ingested_at", *PAYLOAD)).alias("_first")

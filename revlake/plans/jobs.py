@@ -18,7 +18,7 @@ from revlake.plans.retention import kpis as retention
 from revlake.plans.revenue import kpis as revenue
 from revlake.plans.support import kpis as support
 from revlake.plans.warehouse import build, marts, staging
-from revlake.session import job_dir
+from revlake.session import job_dir, layout_tag
 from revlake.sources.raw import load_raw, read_source
 from revlake.sources.sinks import read_table, write_table
 
@@ -340,6 +340,12 @@ def account_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- churn prediction -------------------------------------------------------
 
+def models_dir(spark: SparkSession, source_dir: str) -> str:
+    """Where the labelled set, encoding, models and scores of a layout live."""
+    tag = layout_tag(churn.FEATURE_COLUMNS, churn.CATEGORICAL, churn.MODEL_PARAMS)
+    return job_dir(spark, f"churn_models_{tag}", source_dir)
+
+
 def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn.churn_features(pipeline.activity(load_raw(spark, source_dir)))
 
@@ -355,17 +361,17 @@ def churn_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def churn_random_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.random_forest(spark, load_raw(spark, source_dir),
-                                  job_dir(spark, "churn_models", source_dir))
+                                  models_dir(spark, source_dir))
 
 
 def churn_gbt(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.gradient_boosted(spark, load_raw(spark, source_dir),
-                                     job_dir(spark, "churn_models", source_dir))
+                                     models_dir(spark, source_dir))
 
 
 def churn_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.score_accounts(spark, load_raw(spark, source_dir),
-                                   job_dir(spark, "churn_models", source_dir))
+                                   models_dir(spark, source_dir))
 
 
 # --- staging and intermediate models ----------------------------------------
@@ -414,7 +420,8 @@ def activity_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def subscription_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge today's subscriptions snapshot into their stored type-2 history."""
-    path = f"{job_dir(spark, 'subscription_history', source_dir)}/history"
+    tag = layout_tag("subscription_id", changes.SUBSCRIPTION_TRACKED)
+    path = f"{job_dir(spark, f'subscription_history_{tag}', source_dir)}/history"
     return changes.apply_snapshot(
         spark, read_source(spark, source_dir, "subscriptions"), "subscription_id",
         changes.SUBSCRIPTION_TRACKED, marts.as_of_literal(None), path)

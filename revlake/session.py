@@ -70,3 +70,13 @@ def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/revlake/{job}/{digest}"
+
+
+def layout_tag(*parts: object) -> str:
+    """Short fingerprint of a stored table's layout (columns, parameters).
+
+    Folders that jobs reuse across runs (models, histories) carry it in their
+    name, so a run with a different layout starts afresh instead of reading
+    files it cannot interpret.
+    """
+    return hashlib.sha1(repr(parts).encode("utf-8")).hexdigest()[:8]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from revlake.plans import jobs
 from revlake.plans.prediction import churn, pipeline
 from revlake.reference_sql import reference_sql
-from revlake.session import job_dir
 from revlake.sources.raw import load_raw
 from tests.conftest import compare_with_sql, table_dir
 
@@ -74,7 +73,7 @@ def test_models_beat_chance_and_gbt_keeps_up(spark):
     test_rows = jobs.churn_training_set(spark, folder).where(F.col("split") == "test")
     assert scored.count() == test_rows.count()
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-    work = job_dir(spark, "churn_models", folder)
+    work = jobs.models_dir(spark, folder)
     rf = pipeline.read_metrics(spark, work, "random_forest")["areaUnderROC"]
     gbt = pipeline.read_metrics(spark, work, "gbt")["areaUnderROC"]
     assert rf > 0.5 and gbt > 0.5 and gbt >= rf - 0.02

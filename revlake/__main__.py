@@ -13,15 +13,21 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from revlake.plans import jobs
 from revlake.session import build_session
 from revlake.sources.sinks import write_table
 
 
 def available_jobs() -> list[str]:
+    def is_job(fn) -> bool:
+        sig = inspect.signature(fn)
+        return (list(sig.parameters) == ["spark", "source_dir"]
+                and sig.return_annotation in ("DataFrame", DataFrame))
+
     return sorted(name for name, fn in vars(jobs).items()
-                  if inspect.isfunction(fn) and fn.__module__ == jobs.__name__
-                  and list(inspect.signature(fn).parameters) == ["spark", "source_dir"])
+                  if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and is_job(fn))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -133,7 +133,7 @@ def test_incremental_merge_equals_full_rebuild(spark):
         raw.accounts, raw.subscriptions, early, raw.support_tickets, raw.churn_events), path)
     merged = changes.merge_new_usage(spark, path, raw.accounts, raw.subscriptions,
                                      raw.feature_usage, raw.support_tickets, raw.churn_events,
-                                     late)
+                                     late, batch_id="cut-2025-10-01")
     full = marts.account_activity_fct(raw.accounts, raw.subscriptions, raw.feature_usage,
                                       raw.support_tickets, raw.churn_events)
     cols = full.columns
@@ -215,3 +215,49 @@ def test_subscription_history_job_is_idempotent(spark):
     second = [tuple(r) for r in jobs.subscription_history(spark, folder).collect()]
     assert_same_rows(second, first)
     assert len(first) == load_raw(spark, folder).subscriptions.count()
+
+
+def _break_table(path):
+    """Leave ``path`` as a stopped overwrite would: data files gone, no marker."""
+    for root, _, files in os.walk(path):
+        for name in files:
+            if name.startswith("part-") or name == "_SUCCESS":
+                os.remove(os.path.join(root, name))
+
+
+def test_snapshot_history_survives_interrupted_replace(spark):
+    folder = table_dir("sf0.001")
+    raw = load_raw(spark, folder)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
+    day1, day2 = F.lit(dt.date(2024, 1, 1)), F.lit(dt.date(2024, 2, 1))
+    tracked = changes.SUBSCRIPTION_TRACKED
+    first = raw.subscriptions.withColumn("mrr_amount", F.col("mrr_amount") + 1)
+    changes.apply_snapshot(spark, first, "subscription_id", tracked, day1, path)
+    clean = [tuple(r) for r in changes.apply_snapshot(
+        spark, raw.subscriptions, "subscription_id", tracked, day2, path).collect()]
+    _break_table(path)
+    again = [tuple(r) for r in changes.apply_snapshot(
+        spark, raw.subscriptions, "subscription_id", tracked, day2, path).collect()]
+    assert_same_rows(again, clean)
+    assert sum(1 for r in clean if not r[-1]) > 0
+
+
+def test_incremental_merge_survives_interrupted_replace(spark):
+    folder = table_dir("sf0.001")
+    raw = load_raw(spark, folder)
+    cut = dt.datetime(2025, 10, 1)
+    early = raw.feature_usage.where(F.col("ingested_at") < F.lit(cut))
+    late = raw.feature_usage.where(F.col("ingested_at") >= F.lit(cut))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/activity"
+    changes.store_activity(spark, marts.account_activity_fct(
+        raw.accounts, raw.subscriptions, early, raw.support_tickets, raw.churn_events), path)
+    args = (raw.accounts, raw.subscriptions, raw.feature_usage, raw.support_tickets,
+            raw.churn_events, late)
+    clean = [tuple(r) for r in changes.merge_new_usage(spark, path, *args,
+                                                       batch_id="b1").collect()]
+    # Stop in the middle of replacing the months: one month's files are gone.
+    month = sorted(d for d in os.listdir(path) if d.startswith("activity_month=2025-1"))[0]
+    _break_table(os.path.join(path, month))
+    again = [tuple(r) for r in changes.merge_new_usage(spark, path, *args,
+                                                       batch_id="b1").collect()]
+    assert_same_rows(again, clean)

@@ -61,9 +61,15 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def split_loaded(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, rejected lines) of a parsed export."""
+    """(typed rows, rejected lines) of a parsed export.
+
+    Rejected rows keep the raw line in ``_corrupt_record`` next to whatever
+    fields did parse, which helps whoever repairs the export (Spark also
+    refuses queries over a raw CSV scan that read the raw line alone).
+    """
     bad = F.col(CORRUPT).isNotNull()
-    return parsed.where(~bad).drop(CORRUPT), parsed.where(bad).select(CORRUPT)
+    return parsed.where(~bad).drop(CORRUPT), parsed.where(bad).select(CORRUPT, *[
+        c for c in parsed.columns if c != CORRUPT])
 
 
 def export_csv(df: DataFrame, path: str) -> str:

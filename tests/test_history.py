@@ -261,3 +261,21 @@ def test_incremental_merge_survives_interrupted_replace(spark):
     again = [tuple(r) for r in changes.merge_new_usage(spark, path, *args,
                                                        batch_id="b1").collect()]
     assert_same_rows(again, clean)
+
+
+def test_csv_unparseable_lines_are_quarantined(spark):
+    # A made-up export with one line whose seat count is not a number.
+    export = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(export, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("account_id,account_name,industry,country,signup_date,referral_source,"
+                 "plan_tier,seats,is_trial,churn_flag\n")
+        fh.write('a1,"Acme, ""Inc""",DevTools,US,2024-01-01,organic,Pro,10,false,true\n')
+        fh.write('a2,"",EdTech,,2024-02-01,ads,Basic,many,true,false\n')
+        fh.write("a3,Cedar,DevTools,FR,2024-03-01,partner,Enterprise,,false,false\n")
+    parsed = csv_load.read_csv_table(spark, export, "accounts")
+    good, bad = csv_load.split_loaded(parsed)
+    rows = {r.account_id: r for r in good.collect()}
+    assert set(rows) == {"a1", "a3"}
+    assert rows["a1"].account_name == 'Acme, "Inc"' and rows["a3"].seats is None
+    rejected = [r[csv_load.CORRUPT] for r in bad.collect()]
+    assert len(rejected) == 1 and rejected[0].startswith("a2,")

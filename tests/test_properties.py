@@ -95,3 +95,25 @@ def test_month_end_mrr_brute_force(spark, rows):
             previous = c
             month = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     assert not got
+
+
+def test_daily_ticket_counts_reconcile_with_support_fact(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from revlake.plans.warehouse import marts
+    from revlake.sources.raw import load_raw
+
+    raw = load_raw(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    daily = (marts.account_activity_fct(raw.accounts, raw.subscriptions, raw.feature_usage,
+                                        raw.support_tickets, raw.churn_events)
+             .groupBy("account_id").agg(F.sum("total_tickets").alias("daily")))
+    undated = (raw.support_tickets.where(F.col("submitted_at").isNull())
+               .groupBy("account_id").agg(F.count(F.lit(1)).alias("undated")))
+    fact = marts.support_tickets_fct(raw.accounts, raw.support_tickets)
+    j = (fact.join(daily, "account_id", "left").join(undated, "account_id", "left")
+         .select("total_support_tickets",
+                 (F.coalesce("daily", F.lit(0)) + F.coalesce("undated", F.lit(0))).alias("sum")))
+    assert j.where(F.col("total_support_tickets") != F.col("sum")).count() == 0
+    assert j.agg(F.sum("total_support_tickets")).first()[0] > 0

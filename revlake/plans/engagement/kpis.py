@@ -209,17 +209,18 @@ def usage_spikes(feature_usage: DataFrame, window_days: int = SPIKE_WINDOW_DAYS,
                                    "trailing_sd")
 
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every
-# estimate well inside a 5% error band.
-REACH_RSD = 0.01
+# Size of the HyperLogLog sketches (2^14 buckets): about 0.8% standard
+# error, so every estimate stays well inside a 5% band.
+REACH_LG_K = 14
 
 
-def approx_feature_reach(subscriptions: DataFrame, feature_usage: DataFrame,
-                         rsd: float = REACH_RSD) -> DataFrame:
-    """Approximate distinct accounts per feature and month, with exact row counts.
+def feature_reach_sketches(subscriptions: DataFrame, feature_usage: DataFrame,
+                           lg_k: int = REACH_LG_K) -> DataFrame:
+    """Per feature and month: a HyperLogLog sketch of the accounts reached and exact rows.
 
-    A HyperLogLog++ sketch per group merges map-side, so memory per group is
-    fixed however many accounts use the feature.
+    Sketches merge map-side and can be stored; a dashboard then answers
+    reach over any span of months by merging stored sketches
+    (``reach_over``) instead of rescanning the usage history.
     """
     month = F.trunc("usage_date", "month")
     per_sub = (feature_usage.where(F.col("feature_name").isNotNull()
@@ -228,5 +229,23 @@ def approx_feature_reach(subscriptions: DataFrame, feature_usage: DataFrame,
                .agg(F.count(F.lit(1)).alias("_rows")))
     j = per_sub.join(_sub_accounts(subscriptions), "subscription_id", "inner")
     return j.groupBy("feature_name", "month").agg(
-        F.approx_count_distinct("account_id", rsd).cast("double").alias("approx_accounts"),
+        F.hll_sketch_agg("account_id", lg_k).alias("reach_sketch"),
         F.sum("_rows").alias("rows_seen"))
+
+
+def reach_over(sketches: DataFrame, *group: str) -> DataFrame:
+    """Approximate distinct accounts per ``group`` from stored monthly sketches."""
+    return sketches.groupBy(*group).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("reach_sketch")).cast("double")
+        .alias("approx_accounts"),
+        F.sum("rows_seen").alias("rows_seen"))
+
+
+def approx_feature_reach(subscriptions: DataFrame, feature_usage: DataFrame,
+                         lg_k: int = REACH_LG_K) -> DataFrame:
+    """Approximate distinct accounts per feature and month, with exact row counts."""
+    sketches = feature_reach_sketches(subscriptions, feature_usage, lg_k)
+    return sketches.select(
+        "feature_name", "month",
+        F.hll_sketch_estimate("reach_sketch").cast("double").alias("approx_accounts"),
+        "rows_seen")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlake.plans import jobs
 from revlake.reference_sql import reference_sql
@@ -73,3 +74,22 @@ def test_mrr_bridge_closes_every_month(spark):
         if previous is not None:
             assert r.opening_mrr == previous.closing_mrr
         previous = r
+
+
+def test_reach_sketches_roll_up_to_years(spark):
+    from revlake.plans.engagement import kpis as engagement
+    from revlake.sources.raw import load_raw
+
+    folder = table_dir("sf0.01")
+    raw = load_raw(spark, folder)
+    sketches = engagement.feature_reach_sketches(raw.subscriptions, raw.feature_usage)
+    yearly = engagement.reach_over(sketches.withColumn("year", F.year("month")),
+                                   "feature_name", "year")
+    got = {(r.feature_name, r.year): r.approx_accounts for r in yearly.collect()}
+    exact = duck_for(folder).sql(
+        "SELECT u.feature_name, year(u.usage_date), count(DISTINCT s.account_id) "
+        "FROM feature_usage u JOIN subscriptions s ON s.subscription_id = u.subscription_id "
+        "WHERE u.feature_name IS NOT NULL AND u.usage_date IS NOT NULL GROUP BY 1, 2").fetchall()
+    assert len(got) == len(exact)
+    for name, year, accounts in exact:
+        assert abs(got[(name, year)] - accounts) <= 0.05 * accounts

@@ -117,3 +117,42 @@ def test_daily_ticket_counts_reconcile_with_support_fact(spark):
                  (F.coalesce("daily", F.lit(0)) + F.coalesce("undated", F.lit(0))).alias("sum")))
     assert j.where(F.col("total_support_tickets") != F.col("sum")).count() == 0
     assert j.agg(F.sum("total_support_tickets")).first()[0] > 0
+
+
+def test_carry_forward_matches_brute_force_with_nulls(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from revlake.operators.sequence import carry_forward
+
+    rng = random.Random(3)
+    # Made-up sequences: keys with NULLs, repeated orders broken by an id,
+    # NULL ordering values and NULL payloads.
+    rows = []
+    for i in range(300):
+        key = rng.choice(["a", "b", None])
+        day = None if rng.random() < 0.05 else rng.randint(0, 200)
+        value = None if rng.random() < 0.4 else rng.randint(0, 9)
+        rows.append((key, day, i, value))
+    df = spark.createDataFrame(rows, "k string, d int, i int, v int")
+
+    def brute(reverse, include):
+        out = {}
+        for key in {r[0] for r in rows}:
+            seq = sorted((r for r in rows if r[0] == key),
+                         key=lambda r: ((r[1] is not None, r[1] or 0), r[2]), reverse=reverse)
+            last = None
+            for r in seq:
+                if include and r[3] is not None:
+                    last = r[3]
+                out[r[2]] = last
+                if not include and r[3] is not None:
+                    last = r[3]
+        return out
+
+    for reverse in (False, True):
+        for include in (False, True):
+            got = carry_forward(df, ["k"], ["d", "i"], "v", F.floor(F.col("d") / 30), "c",
+                                include_current=include, reverse=reverse)
+            assert {r.i: r.c for r in got.collect()} == brute(reverse, include), (reverse, include)

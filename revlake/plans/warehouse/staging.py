@@ -62,10 +62,12 @@ def stg_feature_usage(feature_usage: DataFrame) -> DataFrame:
 
 
 def stg_support_tickets(support_tickets: DataFrame) -> DataFrame:
+    """Tickets as delivered, in the staged column order."""
     return support_tickets.select(*TICKET_COLUMNS)
 
 
 def stg_churn_events(churn_events: DataFrame) -> DataFrame:
+    """Churn events as delivered, in the staged column order."""
     return churn_events.select(*CHURN_COLUMNS)
 
 

@@ -155,6 +155,12 @@ def kpi_arpu(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.kpi_arpu(raw.accounts, raw.subscriptions)
 
 
+def kpi_arpu_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ARPU per industry and plan tier with industry subtotals and a grand total."""
+    raw = load_raw(spark, source_dir)
+    return revenue.kpi_arpu_rollup(raw.accounts, raw.subscriptions)
+
+
 def kpi_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue lifetime value per account plan tier: ARPU x mean lifetime."""
     raw = load_raw(spark, source_dir)

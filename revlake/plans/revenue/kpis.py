@@ -49,6 +49,23 @@ def kpi_arpu(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
         "arpu", safe_ratio("mrr", "accounts"))
 
 
+def kpi_arpu_rollup(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """ARPU per industry and plan tier with industry subtotals and a grand total.
+
+    One ``rollup`` pass; ``grouping_level`` is 0 for (industry, plan tier)
+    rows, 1 for an industry's subtotal and 3 for the grand total, which keeps
+    subtotal rows apart from groups whose industry or tier is NULL.
+    """
+    subs = counted(subscriptions).select("account_id", "plan_tier", "mrr_amount")
+    joined = subs.join(accounts.select("account_id", "industry"), "account_id", "inner")
+    g = joined.rollup("industry", "plan_tier").agg(
+        F.grouping_id().cast("int").alias("grouping_level"),
+        F.sum("mrr_amount").alias("mrr"),
+        F.count_distinct("account_id").alias("accounts"))
+    return g.select("industry", "plan_tier", "grouping_level", "mrr", "accounts",
+                    safe_ratio("mrr", "accounts").alias("arpu"))
+
+
 def kpi_ltv(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Revenue lifetime value per account plan tier: ARPU x mean lifetime."""
     subs = subscriptions.drop("plan_tier").join(

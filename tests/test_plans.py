@@ -14,6 +14,7 @@ LAZY_JOBS = [
     "account_subscriptions", "subscription_feature_usage", "account_support", "account_churn",
     "activity_spine", "usage_id_duplicates", "null_profile", "orphan_references",
     "temporal_order_violations", "domain_violations", "kpi_mrr", "kpi_arr", "kpi_arpu",
+    "kpi_arpu_rollup",
     "kpi_ltv", "mrr_movements", "mrr_bridge", "kpi_nrr", "revenue_cohorts",
     "kpi_revenue_churn", "kpi_logo_churn", "cohort_retention_matrix", "subscription_survival",
     "kpi_involuntary_churn", "kpi_trial_conversion", "downgrade_by_billing",

@@ -380,13 +380,13 @@ def account_activity_fct(accounts: DataFrame, subscriptions: DataFrame,
     NULL day is kept as a row of its own whose measures are blank, as it
     could never match any rollup in an equi-join.
     """
-    tagged = [
-        ticket_days(support_tickets).withColumn("_has_ticket", F.lit(True)),
-        usage_days(subscriptions, feature_usage).withColumn("_has_usage", F.lit(True)),
+    rollups = [
+        ticket_days(support_tickets),
+        usage_days(subscriptions, feature_usage),
         churn_days(churn_events).withColumn("_has_churn", F.lit(True)),
     ]
-    stacked = tagged[0].unionByName(tagged[1], allowMissingColumns=True).unionByName(
-        tagged[2], allowMissingColumns=True)
+    stacked = rollups[0].unionByName(rollups[1], allowMissingColumns=True).unionByName(
+        rollups[2], allowMissingColumns=True)
     measures = {**_TICKET_DAY_MEASURES, **_USAGE_DAY_MEASURES, **_CHURN_DAY_MEASURES}
     combined = stacked.groupBy("account_id", "activity_date").agg(
         *[F.max(c).alias(c) for c in measures],
@@ -399,7 +399,9 @@ def account_activity_fct(accounts: DataFrame, subscriptions: DataFrame,
             return value.alias(name)
         return F.coalesce(value, F.lit(zero)).alias(name)
 
-    attrs = staging.stg_accounts(accounts).drop("churn_flag")
+    attrs = accounts.select("account_id", "account_name", "industry", "country", "signup_date",
+                            "referral_source", "plan_tier",
+                            F.col("seats").alias("number_of_seats"), "is_trial")
     out = combined.join(attrs, "account_id", "left")
     return out.select(
         surrogate_key("account_id", "activity_date").alias("account_date_pk"),

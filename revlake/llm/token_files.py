@@ -5,8 +5,8 @@ writes the ids in ascending ``doc_id`` order, one after the other, into Arrow
 IPC files. Every record batch holds the same number of sequences in two
 fixed-size-list columns, ``input_ids`` and ``mask``, so sequence ``i`` of a file
 is a plain offset into a memory-mapped buffer: a training loader takes any
-sequence without parsing or copying. ``mask`` is 0 on the padding behind the
-last document of a file.
+sequence without parsing or copying. ``mask``, one bit a token, is false on the
+padding behind the last document of a file.
 
 Each task writes one file of consecutive documents under a name of its own. An
 index table beside the files says where every document lies and lists only the
@@ -49,7 +49,7 @@ class SequenceWriter:
         self.system, path = file_system(folder)
         self.system.create_dir(path, recursive=True)
         self.length, self.rows, self.dtype = length, rows, kind.to_pandas_dtype()
-        self.schema = pa.schema([("input_ids", pa.list_(kind, length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("input_ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.sink = self.system.open_output_stream(f"{path}/{name}")
         self.file = pa.ipc.new_file(self.sink, self.schema)
         self.waiting = np.empty(0, self.dtype)
@@ -63,7 +63,7 @@ class SequenceWriter:
         self.waiting = ids[full:].copy()
 
     def _batch(self, ids: np.ndarray, real: int) -> None:
-        mask = (np.arange(len(ids)) < real).astype(np.uint8)
+        mask = np.arange(len(ids)) < real
         self.file.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)], schema=self.schema))
 

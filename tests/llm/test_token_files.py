@@ -46,7 +46,7 @@ def test_sequences_are_views_of_the_file(spark):
     name = spark.read.parquet(f"{folder}/index").first().file
     batch = SequenceReader(f"{folder}/tokens", name).file.get_batch(0)
     assert batch.schema.field("input_ids").type == pa.list_(pa.uint16(), 8)
-    assert batch.column("mask").to_pylist() == [[1, 1, 1, 1, 0, 0, 0, 0]]
+    assert batch.column("mask").to_pylist() == [[True] * 4 + [False] * 4]
     assert not batch.column(0).flatten().to_numpy(zero_copy_only=True).flags.owndata
 
 

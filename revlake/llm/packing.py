@@ -148,12 +148,16 @@ def pack_documents(documents: DataFrame, mixture: dict[str, float] | None = None
     # One queue for each of the largest sources, the last for all others.
     sizes = [r.size for r in largest]
     shares = [(mixture or {}).get(r.source, r.size / total) for r in largest]
+    if shares and min(shares) <= 0:
+        raise ValueError("every source of a mixture needs a share above 0")
     rest = total - sum(sizes)
     rounds = Rounds(sizes + [rest] * bool(rest), shares + [rest / total] * bool(rest), length) if total else None
     queues = spark.createDataFrame([(r.source, k) for k, r in enumerate(largest)], "source string, queue long")
     parts = parts.join(F.broadcast(queues), "source", "left").fillna(len(largest), ["queue"])
     earlier = Window.partitionBy("queue").orderBy("source", "task").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("source", "task", "queue", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
+    # Stored, so that Spark knows its size before it plans the join with the ids.
+    parts = stored(parts.select("source", "task", "queue", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base")),
+                   "queue-positions")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

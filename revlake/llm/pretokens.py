@@ -72,6 +72,26 @@ def simple_rows(raw: np.ndarray, bounds: np.ndarray, special: tuple[str, ...] =
     return ~rows_with(np.flatnonzero(hard), bounds)
 
 
+def kinds(raw: np.ndarray) -> np.ndarray:
+    """The character class of every byte; OTHER from U+0300 on."""
+    kind = _CLASS_OF_BYTE[raw]
+    lead = np.flatnonzero(raw >= 0xC0)
+    lead = lead[(raw[lead] < 0xCC) & (lead + 1 < len(raw))]
+    kind[lead] = kind[lead + 1] = CLASS_OF[((raw[lead].astype(np.int64) & 0x1F) << 6) | (raw[lead + 1] & 0x3F)]
+    return kind
+
+
+def runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of marked bytes; none crosses a row bound."""
+    n = len(marked)
+    edge = np.ones(n + 1, bool)
+    np.not_equal(marked[1:], marked[:-1], out=edge[1:n])
+    edge[bounds] = True
+    at = np.flatnonzero(edge)
+    real = marked[at[:-1]]
+    return at[:-1][real], at[1:][real]
+
+
 def cuts(raw: np.ndarray, bounds: np.ndarray, spaced: bool) -> tuple[np.ndarray, np.ndarray]:
     """Byte offsets at which pre-tokens start, and which of them count.
 
@@ -82,11 +102,7 @@ def cuts(raw: np.ndarray, bounds: np.ndarray, spaced: bool) -> tuple[np.ndarray,
     n = len(raw)
     if not n:
         return np.empty(0, np.int64), np.empty(0, bool)
-    kind = _CLASS_OF_BYTE[raw]
-    lead = np.flatnonzero(raw >= 0xC0)
-    lead = lead[(raw[lead] < 0xCC) & (lead + 1 < n)]
-    kind[lead] = kind[lead + 1] = CLASS_OF[((raw[lead].astype(np.int64) & 0x1F) << 6) | (raw[lead + 1] & 0x3F)]
-
+    kind = kinds(raw)
     first = np.zeros(n + 1, bool)  # first bytes of rows
     first[bounds] = True
     first = first[:n]

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.llm.joins import join_entries
+from revlake.llm.joins import join_entries, only_ids
 from revlake.llm.storage import new_folder, stored
 
 #: What ``exact_copies`` returns, over a table ``documents``.
@@ -125,7 +125,7 @@ def copies(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def drop_copies(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``documents`` without the copies that don't stay; all columns kept."""
     index = build_index(documents, capacity)
-    return documents.join(index.select(F.col("keep_id").alias("doc_id")), "doc_id", "left_semi").select(documents.columns)
+    return only_ids(documents, index.select(F.col("keep_id").alias("doc_id"))).select(documents.columns)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from revlake.llm.storage import stored
 
+#: Ids that take about 30 MB as a broadcast table.
+FEW_IDS = 1_000_000
+
 
 def join_entries(rows: DataFrame, entries: DataFrame, keys: list[str], heavy: Column, spread_by: str) -> DataFrame:
     """Left-join a lookup table of distinct keys to rows that may pile up on a few of them.
@@ -30,12 +33,19 @@ def join_entries(rows: DataFrame, entries: DataFrame, keys: list[str], heavy: Co
             .drop("_heavy", "_light", "_key", "_spread"))
 
 
+def only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``doc_id`` is in ``ids``; up to ``FEW_IDS`` are broadcast, so that texts stay where they are."""
+    known = F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+    return rows.join(known, "doc_id", "left_semi")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for all nodes in ``links`` (a, b).
 
-    Each round points every node at its smallest neighbour, if that is smaller, and
-    replaces the ends of all links by what they point at. The number of nodes at
-    least halves, so few rounds remain even for long chains.
+    Each round points every node at its smallest neighbour, if that is smaller, follows the
+    pointers to their end by doubling their reach, and replaces the ends of all links by what
+    they point at. At least half of the linked nodes drop out each time, so the rounds grow with
+    the logarithm of the longest chain.
     """
     links = stored(links.where("a <> b").select("a", "b").distinct(), "links")
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
@@ -43,6 +53,13 @@ def components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         lower = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("lower")), "pointers")
+        moved = True
+        while moved:
+            further = lower.select(F.col("a").alias("lower"), F.col("lower").alias("end"))
+            lower = stored(lower.join(further, "lower").select("a", F.col("end").alias("lower"), (F.col("end") < F.col("lower")).alias("moved")),
+                           "pointers")
+            moved = not lower.where("moved").isEmpty()
+            lower = lower.drop("moved")
         found = stored(found.join(lower, found.component == lower.a, "left")
                        .select("node", F.coalesce("lower", "component").alias("component")), "components")
         links = stored(links.join(lower, "a").select(F.col("lower").alias("a"), "b")

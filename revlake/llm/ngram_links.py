@@ -7,14 +7,15 @@ itself and summed per pair.
 1. A first pass counts shingles in ``BUCKETS`` hash ranges. The order puts ranges
    with low counts first, so passages that many documents share come last.
 2. Documents with equal sets form one class, which goes on as one set.
-3. Two sets as similar as asked for must share a shingle among the first fifth of
-   each (its prefix). Every shingle that occurs in several prefixes names its smallest
-   document as leader, and documents with the same leader meet in one group. This puts
-   each possible pair into some group and takes no more rows than there are shingles
-   in the prefixes.
-4. Each group counts its overlaps, fragment by fragment, as products of small
-   incidence matrices. Large groups are dealt out in pairs of blocks of bounded
-   size. A group returns a spanning forest of its links, not all of them.
+3. Two sets as similar as asked for must share shingles among the first fifth of each
+   (its prefix). Every shingle that occurs in several prefixes names its smallest document
+   as leader, and documents with the same leader meet in one group. This puts each possible
+   pair into some group and takes no more rows than there are shingles in the prefixes.
+4. A group counts the overlaps of its prefixes. Pairs that share too few to be similar part
+   there, which splits the group; what stays together is compared again with full sets.
+   Overlaps are counted fragment by fragment, as products of small incidence matrices.
+   Large groups are dealt out in pairs of blocks of bounded size. A group returns a spanning
+   forest of its links, not all of them.
 5. Components of all forests and classes give the result.
 
 No pair above the limit is lost, and no row stands for a pair below it. Null and
@@ -32,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.llm.joins import components, join_entries
+from revlake.llm.joins import components, join_entries, only_ids
 from revlake.llm.shingles import shingle_sets
 from revlake.llm.storage import stored
 
@@ -74,27 +75,28 @@ def linked(overlap: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> n
     return 100 * overlap >= percent * (a + b - overlap)
 
 
-def forest(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that join the same sets as all links among ``sets`` do."""
-    sizes = np.array([len(s) for s in sets], np.int64)
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each pair of sets shares, summed over fragments of their order."""
     _, token, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner, shared = np.repeat(np.arange(len(sets)), sizes), seen > 1
+    owner, shared = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), seen > 1
     if len(sets) == 2:
-        if linked(np.count_nonzero(shared), *sizes, percent):
-            yield 0, 1
-        return
+        return np.full((2, 2), np.count_nonzero(shared))
     token, owner = np.cumsum(shared)[token[shared[token]]] - 1, owner[shared[token]]
     by_token = np.argsort(token, kind="stable")
     token, owner = token[by_token], owner[by_token]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    total = np.zeros((len(sets), len(sets)), np.float32)
     for low in range(0, int(shared.sum()), FRAGMENT):
         a, b = np.searchsorted(token, [low, low + FRAGMENT])
-        part = np.zeros((len(sets), FRAGMENT), np.float32)
+        part = np.zeros((len(sets), min(FRAGMENT, int(shared.sum()) - low)), np.float32)
         part[owner[a:b], token[a:b] - low] = 1
-        overlap += part @ part.T
-    close = linked(overlap, sizes[:, None], sizes[None, :], percent)
-    left = np.ones(len(sets), bool)
-    for root in range(len(sets)):
+        total += part @ part.T
+    return total
+
+
+def forest(close: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links (root, member) that join the same members as all links of a square matrix do."""
+    left = np.ones(len(close), bool)
+    for root in range(len(close)):
         edge = [root] if left[root] else []
         left[root] = False
         while edge:
@@ -104,6 +106,15 @@ def forest(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
             yield from ((root, k) for k in near.tolist())
 
 
+def may_link(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` can be similar enough when so many prefix shingles are shared.
+
+    All that two sets share beyond their prefixes lies behind the prefix of one of them.
+    """
+    behind = -(-percent * np.maximum(a, b) // 100) - 1
+    return (shared > 0) & ((100 + percent) * (shared + behind) >= percent * (a + b))
+
+
 def set_classes(documents: DataFrame, place: np.ndarray, percent: int) -> DataFrame:
     """Every document's number of shingles, a key of its set, and the set's prefix."""
 
@@ -128,27 +139,68 @@ def set_classes(documents: DataFrame, place: np.ndarray, percent: int) -> DataFr
         describe, "doc_id long, n_shingles long, key long, first long, prefix array<long>")
 
 
-def group_links(groups: DataFrame, percent: int) -> DataFrame:
-    """Links within groups (leader, i, j, doc_id, shingles) that are sorted by group."""
+def shared_prefixes(postings: DataFrame) -> DataFrame:
+    """Of sorted rows (shingle, doc_id), those whose shingle occurs again, with its first document as leader."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets = None, [], []
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, leader, alone = None, 0, False
+        for batch in batches:
+            if not len(batch):
+                continue
+            shingle, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            new = np.append(last is None or shingle[0] != last, shingle[1:] != shingle[:-1])
+            at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+            leaders = np.where(at < 0, leader, doc[at])
+            out = ~new | np.append(~new[1:], False)
+            rows = [shingle[out], leaders[out], doc[out]]
+            if alone and not new[0]:  # the leader came last in the batch before
+                rows = [np.append(x, y) for x, y in zip(rows, (last, leader, leader))]
+            last, leader, alone = shingle[-1], leaders[-1], bool(new[-1])
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in rows], names=["shingle", "leader", "doc_id"])
+
+    return postings.select("shingle", "doc_id").mapInArrow(lead, "shingle long, leader long, doc_id long")
+
+
+def link_groups(groups: DataFrame, percent: int, full: bool) -> DataFrame:
+    """Links within groups: rows (leader, i, j, part, doc_id, n, shingles) in, (leader, i, j, part, doc_id) out.
+
+    ``part`` becomes the first document of those that links join; single documents drop
+    out. ``full`` says whether ``shingles`` are whole sets or the shared part of prefixes.
+    """
 
-        def found() -> Iterator[pa.RecordBatch]:
-            if len(ids) > 1 and (pairs := [(ids[a], ids[b]) for a, b in forest(sets, percent)]):
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*pairs)], names=["a", "b"])
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, ids, sizes, sets = None, [], [], []
+        found: list[tuple] = []
+
+        def close_group() -> None:
+            if len(ids) > 1:
+                n = np.array(sizes)
+                test = linked if full else may_link
+                roots = set()
+                for a, b in forest(test(overlaps(sets), n[:, None], n[None, :], percent)):
+                    found.extend((*key[:3], ids[a], ids[k]) for k in ((b,) if a in roots else (a, b)))
+                    roots.add(a)
 
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
-                for *own, doc_id, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                for *own, doc_id, n, shingles in zip(*(c.to_pylist() for c in batch.columns)):
                     if own != key:
-                        yield from found()
-                        key, ids, sets = own, [], []
+                        close_group()
+                        key, ids, sizes, sets = own, [], [], []
                     ids.append(doc_id)
-                    sets.append(np.frombuffer(shingles, np.uint64))
-        yield from found()
+                    sizes.append(n)
+                    sets.append(np.frombuffer(shingles, np.uint64) if full else np.array(shingles, np.int64))
+            if found:
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found)], names=columns)
+                found.clear()
+        close_group()
+        if found:
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found)], names=columns)
 
-    return groups.select("leader", "i", "j", "doc_id", "shingles").mapInArrow(link, "a long, b long")
+    columns = ["leader", "i", "j", "part", "doc_id"]
+    keys = columns[:4]
+    return (groups.repartition(*keys).sortWithinPartitions(*keys).select(*columns, "n", "shingles")
+            .mapInArrow(link, "leader long, i long, j long, part long, doc_id long"))
 
 
 def near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -162,13 +214,24 @@ def near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
     described = stored(set_classes(documents, place, percent), "shingle-sets")
     same = ["n_shingles", "key", "first"]
     classes = stored(described.where("n_shingles > 0").groupBy(*same)
-                     .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("size"), F.first("prefix").alias("prefix")),
-                     "classes")
-
-    postings = classes.select(F.explode("prefix").alias("shingle"), F.col("class_id").alias("doc_id"))
-    leaders = (postings.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-               .where("leader < last").select("shingle", "leader"))
-    members = stored(postings.join(leaders, "shingle").select("leader", "doc_id").distinct(), "groups")
+                     .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("size")), "classes")
+
+    postings = (only_ids(described.select("doc_id", "prefix"), classes.select(F.col("class_id").alias("doc_id")))
+                .select(F.explode("prefix").alias("shingle"), "doc_id")
+                .repartition("shingle").sortWithinPartitions("shingle", "doc_id"))
+    shared = stored(shared_prefixes(postings), "shared-prefixes")
+    prefixes = stored(shared.groupBy("doc_id").agg(F.collect_list("shingle").alias("shingles"))
+                      .join(classes.select(F.col("class_id").alias("doc_id"), F.col("n_shingles").alias("n")), "doc_id"), "prefixes")
+    members = shared.select("leader", "doc_id").distinct().join(prefixes, "doc_id")
+    weights = members.groupBy("leader").agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST))) / BLOCK).alias("blocks"))
+    # A group of several blocks meets as all pairs of two blocks.
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("blocks", F.lit(2)) - 1))
+    dealt = (members.join(weights, "leader").withColumn("own", F.when(F.col("blocks") > 1, block).otherwise(0))
+             .withColumn("other", other).where("own <> other")
+             .select("leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                     F.lit(0).cast("long").alias("part"), "doc_id", "n", "shingles"))
+    likely = stored(link_groups(dealt, percent, full=False), "likely-groups")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -177,21 +240,12 @@ def near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
                 yield pa.record_batch([batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
                                        pa.array([x.tobytes() for x in sets], pa.binary())], names=["doc_id", "n", "shingles"])
 
-    wanted = stored(members.select("doc_id").distinct(), "candidates")
-    sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    sets = stored(only_ids(documents.select("doc_id", "text"), likely.select("doc_id").distinct())
                   .mapInArrow(shingles, "doc_id long, n long, shingles binary"), "candidate-sets")
-    weights = (members.join(sets.select("doc_id", "n"), "doc_id").groupBy("leader")
-               .agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST))) / BLOCK).alias("blocks")))
-    # A group of several blocks meets as all pairs of two blocks.
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("blocks", F.lit(2)) - 1))
-    dealt = (members.join(weights, "leader").withColumn("own", F.when(F.col("blocks") > 1, block).otherwise(0))
-             .withColumn("other", other).where("own <> other")
-             .select("leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id"))
-    groups = dealt.join(sets, "doc_id").repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j")
-    found = components(group_links(groups, percent))
+    links = link_groups(likely.join(sets, "doc_id"), percent, full=True)
+    found = components(links.select(F.col("part").alias("a"), F.col("doc_id").alias("b")))
 
-    classes = (classes.drop("prefix").join(found, classes.class_id == found.node, "left")
+    classes = (classes.join(found, classes.class_id == found.node, "left")
                .select(*same, "size", F.coalesce("component", "class_id").alias("component_id")))
     rows = max(described.count(), 2 * HEAVY)
     placed = join_entries(described.select("doc_id", *same), classes, same, F.col("size") * HEAVY >= rows, "doc_id")
@@ -201,7 +255,7 @@ def near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
 def drop_near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``documents`` with only the first document of every component; all columns kept."""
     kept = stored(near_copies(documents, percent).where("doc_id = component_id").select("doc_id"), "kept")
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    return only_ids(documents, kept).select(documents.columns)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

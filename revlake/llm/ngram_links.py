@@ -41,6 +41,8 @@ from revlake.llm.storage import stored
 BUCKETS = 1 << 16
 #: Shingles whose overlaps are counted at once within a group.
 FRAGMENT = 4096
+#: Places in a prefix at which its shingles are noted.
+MARKS = 16
 #: Size of a block of documents; each counts as its shingles, LEAST at least.
 BLOCK, LEAST = 1_000_000, 1000
 #: A class counts as heavy from one in so many rows on.
@@ -106,13 +108,23 @@ def forest(close: np.ndarray) -> Iterator[tuple[int, int]]:
             yield from ((root, k) for k in near.tolist())
 
 
-def may_link(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets of sizes ``a`` and ``b`` can be similar enough when so many prefix shingles are shared.
+def prefix_size(n: np.ndarray, percent: int) -> np.ndarray:
+    return n + (percent * -n // 100) + 1
 
-    All that two sets share beyond their prefixes lies behind the prefix of one of them.
+
+def may_link(shared: np.ndarray, sizes: np.ndarray, marks: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets can be similar enough, given how many prefix shingles they share.
+
+    Up to the end of the shorter-reaching prefix, two sets have nothing in common but what
+    their prefixes share. ``marks`` are evenly spread shingles of each prefix and its last
+    one; they tell how many shingles a prefix has, at least, up to the end of another.
     """
-    behind = -(-percent * np.maximum(a, b) // 100) - 1
-    return (shared > 0) & ((100 + percent) * (shared + behind) >= percent * (a + b))
+    size, ends = prefix_size(sizes, percent), marks[:, -1]
+    passed = np.stack([np.searchsorted(own[:-1], ends, side="left") for own in marks])
+    count = np.where(passed > 0, (passed - 1) * size[:, None] // MARKS + 1, 0)
+    count = np.where(ends[None, :] >= ends[:, None], size[:, None], count)
+    left = sizes[:, None] - count
+    return (shared > 0) & ((100 + percent) * (shared + np.minimum(left, left.T)) >= percent * (sizes[:, None] + sizes[None, :]))
 
 
 def set_classes(documents: DataFrame, place: np.ndarray, percent: int) -> DataFrame:
@@ -121,22 +133,25 @@ def set_classes(documents: DataFrame, place: np.ndarray, percent: int) -> DataFr
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
-                sizes, keys, prefixes = [], [], []
+                sizes, keys, prefixes, marks = [], [], [], []
                 for shingles in shingle_sets(batch.column(1)):
                     own = ordered(shingles, place)
-                    need = -(-percent * len(own) // 100)
+                    prefix = own[:prefix_size(len(own), percent) if len(own) else 0]
+                    at = np.append(np.arange(MARKS) * len(prefix) // MARKS, len(prefix) - 1)
+                    marks.append((prefix[at] >> np.uint64(1)).astype(np.int64) if len(own) else np.zeros(len(at), np.int64))
                     sizes.append(len(own))
                     keys.append(int((own * (own >> np.uint64(7) | np.uint64(1))).sum().view(np.int64)))
-                    prefixes.append(own[:len(own) - need + 1 if len(own) else 0].view(np.int64))
+                    prefixes.append(prefix.view(np.int64))
                 firsts = [int(p[0]) if len(p) else 0 for p in prefixes]
                 ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
                 yield pa.record_batch(
                     [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(firsts, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *prefixes])))],
-                    names=["doc_id", "n_shingles", "key", "first", "prefix"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *prefixes]))),
+                     pa.array(marks, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "key", "first", "prefix", "marks"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, key long, first long, prefix array<long>")
+        describe, "doc_id long, n_shingles long, key long, first long, prefix array<long>, marks array<long>")
 
 
 def shared_prefixes(postings: DataFrame) -> DataFrame:
@@ -162,33 +177,35 @@ def shared_prefixes(postings: DataFrame) -> DataFrame:
 
 
 def link_groups(groups: DataFrame, percent: int, full: bool) -> DataFrame:
-    """Links within groups: rows (leader, i, j, part, doc_id, n, shingles) in, (leader, i, j, part, doc_id) out.
+    """Links within groups: rows (leader, i, j, part, doc_id, n, shingles, marks) in, (leader, i, j, part, doc_id) out.
 
     ``part`` becomes the first document of those that links join; single documents drop
-    out. ``full`` says whether ``shingles`` are whole sets or the shared part of prefixes.
+    out. ``full`` says whether ``shingles`` are whole sets or the shared part of prefixes; only
+    the latter need ``marks``.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sizes, sets = None, [], [], []
+        key, ids, sizes, sets, marks = None, [], [], [], []
         found: list[tuple] = []
 
         def close_group() -> None:
             if len(ids) > 1:
                 n = np.array(sizes)
-                test = linked if full else may_link
-                roots = set()
-                for a, b in forest(test(overlaps(sets), n[:, None], n[None, :], percent)):
+                shared, roots = overlaps(sets), set()
+                close = linked(shared, n[:, None], n[None, :], percent) if full else may_link(shared, n, np.array(marks), percent)
+                for a, b in forest(close):
                     found.extend((*key[:3], ids[a], ids[k]) for k in ((b,) if a in roots else (a, b)))
                     roots.add(a)
 
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
-                for *own, doc_id, n, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                for *own, doc_id, n, shingles, mark in zip(*(c.to_pylist() for c in batch.columns)):
                     if own != key:
                         close_group()
-                        key, ids, sizes, sets = own, [], [], []
+                        key, ids, sizes, sets, marks = own, [], [], [], []
                     ids.append(doc_id)
                     sizes.append(n)
+                    marks.append(mark)
                     sets.append(np.frombuffer(shingles, np.uint64) if full else np.array(shingles, np.int64))
             if found:
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found)], names=columns)
@@ -199,7 +216,7 @@ def link_groups(groups: DataFrame, percent: int, full: bool) -> DataFrame:
 
     columns = ["leader", "i", "j", "part", "doc_id"]
     keys = columns[:4]
-    return (groups.repartition(*keys).sortWithinPartitions(*keys).select(*columns, "n", "shingles")
+    return (groups.repartition(*keys).sortWithinPartitions(*keys).select(*columns, "n", "shingles", "marks")
             .mapInArrow(link, "leader long, i long, j long, part long, doc_id long"))
 
 
@@ -221,7 +238,8 @@ def near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
                 .repartition("shingle").sortWithinPartitions("shingle", "doc_id"))
     shared = stored(shared_prefixes(postings), "shared-prefixes")
     prefixes = stored(shared.groupBy("doc_id").agg(F.collect_list("shingle").alias("shingles"))
-                      .join(classes.select(F.col("class_id").alias("doc_id"), F.col("n_shingles").alias("n")), "doc_id"), "prefixes")
+                      .join(classes.select(F.col("class_id").alias("doc_id"), F.col("n_shingles").alias("n")), "doc_id")
+                      .join(described.select("doc_id", "marks"), "doc_id"), "prefixes")
     members = shared.select("leader", "doc_id").distinct().join(prefixes, "doc_id")
     weights = members.groupBy("leader").agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST))) / BLOCK).alias("blocks"))
     # A group of several blocks meets as all pairs of two blocks.
@@ -230,7 +248,7 @@ def near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
     dealt = (members.join(weights, "leader").withColumn("own", F.when(F.col("blocks") > 1, block).otherwise(0))
              .withColumn("other", other).where("own <> other")
              .select("leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     F.lit(0).cast("long").alias("part"), "doc_id", "n", "shingles"))
+                     F.lit(0).cast("long").alias("part"), "doc_id", "n", "shingles", "marks"))
     likely = stored(link_groups(dealt, percent, full=False), "likely-groups")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +260,7 @@ def near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     sets = stored(only_ids(documents.select("doc_id", "text"), likely.select("doc_id").distinct())
                   .mapInArrow(shingles, "doc_id long, n long, shingles binary"), "candidate-sets")
-    links = link_groups(likely.join(sets, "doc_id"), percent, full=True)
+    links = link_groups(likely.join(sets, "doc_id").withColumn("marks", F.lit(None)), percent, full=True)
     found = components(links.select(F.col("part").alias("a"), F.col("doc_id").alias("b")))
 
     classes = (classes.join(found, classes.class_id == found.node, "left")

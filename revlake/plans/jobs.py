@@ -493,7 +493,7 @@ def activity_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def subscription_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge today's subscriptions snapshot into their stored type-2 history."""
+    """Merge the run date's subscriptions snapshot into their stored type-2 history."""
     tag = layout_tag("subscription_id", changes.SUBSCRIPTION_TRACKED)
     path = f"{job_dir(spark, f'subscription_history_{tag}', source_dir)}/history"
     return changes.apply_snapshot(

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.functions import (
@@ -30,6 +30,8 @@ from revlake.functions import (
 from revlake.plans.warehouse import staging
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
+# Session setting that gives all dated jobs their run date.
+AS_OF_SETTING = "revlake.as_of"
 
 # Ticket priorities and churn reason codes that get a count column of their
 # own, in the order the columns appear; other spellings count nowhere.
@@ -51,9 +53,12 @@ FACT_ACCOUNT_COLUMNS = [
 
 
 def as_of_literal(as_of: dt.date | str | None) -> Column:
-    """The run date as a DATE literal; ``None`` means the default run date."""
+    """The run date as a DATE literal.
+
+    ``None`` means the session's ``revlake.as_of`` setting, or the default run date.
+    """
     if as_of is None:
-        as_of = DEFAULT_AS_OF
+        as_of = SparkSession.active().conf.get(AS_OF_SETTING, str(DEFAULT_AS_OF))
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     return F.lit(as_of)

@@ -12,6 +12,11 @@ holds the running totals of evaluated days plus the totals of days still
 open, and an event-time timeout evaluates them when the watermark moves on,
 even if the account files nothing more. State is kept per account across
 restarts in the checkpoint; alerts go to a file sink, exactly once.
+
+The watermark stays ``delay`` behind the latest ticket day, one day at least,
+so tickets of one day may come in any number of batches. Rows without an account
+raise no alert but move the watermark: an end-of-input row dated after the
+last ticket closes the last day.
 """
 
 from __future__ import annotations
@@ -29,7 +34,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlake.plans.support.kpis import FRUSTRATION_CSAT, FRUSTRATION_ESCALATIONS
 from revlake.sources import schemas
-from revlake.streaming.usage_daily import after_watermark
 
 OUTPUT_SCHEMA = ("account_id string, alert_day date, running_csat double, "
                  "running_escalations long")
@@ -38,7 +42,8 @@ STATE_SCHEMA = "score_sum double, scored long, escalated long, alerted boolean,
 
 # Version of the state layout (per-account totals); checkpoints written under another
 # version are not resumed, so a layout change starts the stream afresh.
-STATE_VERSION = 1
+STATE_VERSION = 2
+
 
 def _evaluate_days(account_id: str, state: GroupState, new_rows: list[pd.DataFrame]) -> list[tuple]:
     if state.exists:
@@ -56,7 +61,7 @@ def _evaluate_days(account_id: str, state: GroupState, new_rows: list[pd.DataFra
                 cur[2] += int(g["escalation_flag"].fillna(False).astype(bool).sum())
     alerts = []
     watermark = state.getCurrentWatermarkMs()
-    for day in sorted(d for d in open_days if d < watermark):
+    for day in sorted(d for d in open_days if d <= watermark):
         s, n, e = open_days.pop(day)
         score_sum, scored, escalated = score_sum + s, scored + n, escalated + e
         csat = score_sum / scored if scored else None
@@ -69,12 +74,14 @@ def _evaluate_days(account_id: str, state: GroupState, new_rows: list[pd.DataFra
     state.update((float(score_sum), int(scored), int(escalated), bool(alerted),
                   json.dumps({str(k): v for k, v in open_days.items()})))
     if open_days:
-        state.setTimeoutTimestamp(max(min(open_days), watermark))
+        state.setTimeoutTimestamp(min(open_days))
     return alerts
 
 
 def _alerts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (account_id,) = key
+    if account_id is None:
+        return
     rows = [] if state.hasTimedOut else list(batches)
     found = _evaluate_days(account_id, state, rows)
     if found:
@@ -83,14 +90,15 @@ def _alerts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 
 
 def start(spark: SparkSession, landing_dir: str, alerts_dir: str, checkpoint_dir: str,
-          max_files_per_trigger: int = 4, available_now: bool = True) -> StreamingQuery:
+          max_files_per_trigger: int = 4, available_now: bool = True,
+          delay: str = "1 day") -> StreamingQuery:
     """Start (or resume) the alert stream over ticket deliveries."""
     source = (spark.readStream.schema(schemas.SUPPORT_TICKETS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     timed = (source.where(F.col("submitted_at").isNotNull())
              .withColumn("_event", F.to_timestamp("submitted_at"))
-             .withWatermark("_event", "0 seconds"))
-    tickets = timed.where(after_watermark(F.col("account_id").isNotNull())).select(
+             .withWatermark("_event", delay))
+    tickets = timed.select(
         "account_id", "_event", "satisfaction_score", "escalation_flag",
         (F.unix_micros("_event") / 1000).cast("long").alias("_day_ms"))
     alerts = tickets.groupBy("account_id").applyInPandasWithState(

@@ -8,6 +8,12 @@ then emits its final row once and drops its state. Late rows never reach
 the totals; a second query appends them to a side table, from which the
 final view counts them per (day, feature).
 
+The watermark stays ``delay`` behind the latest load time, so rows with the same
+load time may come in different batches; lateness is decided by each row's own
+times, so the delay only postpones output. Rows without a day count nowhere but
+move the watermark: an end-of-input row loaded after all others closes the last
+days.
+
 Groups are (day, feature) pairs, so the state and the number of calls into
 Python per batch grow with the number of active days and features, not
 with the number of rows; rows reach Python in Arrow batches.
@@ -20,7 +26,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -38,34 +44,24 @@ MEASURES = [("usage_count", "uses"), ("usage_duration_secs", "secs"), ("error_co
 
 # Version of the state layout (per-day totals); checkpoints written under another
 # version are not resumed, so a layout change starts the stream afresh.
-STATE_VERSION = 1
+STATE_VERSION = 2
+
 
 def deadline(lateness_days: int):
     """Midnight at the start of day ``usage_date + 1 + L``, in load-time terms."""
     return F.date_add(F.col("usage_date"), 1 + lateness_days).cast("timestamp_ntz")
 
 
-def after_watermark(cond: Column, event: str = "_event") -> Column:
-    """``cond`` as a filter the optimizer keeps above the watermark.
-
-    Catalyst pushes filters that do not mention the event-time column below
-    the watermark; rows removed there would no longer move event time. Tying
-    the condition to the event-time column in one expression keeps every row
-    counted for the watermark before any is dropped.
-    """
-    return F.coalesce(cond & F.col(event).isNotNull(), F.lit(False))
-
-
 def classified(stream: DataFrame, lateness_days: int) -> DataFrame:
-    """Rows with a day, with their deadline and whether they are on time."""
-    dl = deadline(lateness_days)
-    return (stream.where(after_watermark(F.col("usage_date").isNotNull()))
-            .withColumn("_deadline", dl)
+    """Rows with their deadline and whether they are on time; both null without a day."""
+    return (stream.withColumn("_deadline", deadline(lateness_days))
             .withColumn("_on_time", F.col("ingested_at") < F.col("_deadline")))
 
 
 def _accumulate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     usage_date, feature_name = key
+    if usage_date is None:
+        return
     if state.hasTimedOut:
         rows, uses, secs, errs, n_uses, n_secs, n_errs, _ = state.get
         state.remove()
@@ -88,7 +84,7 @@ def _accumulate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 def start(spark: SparkSession, landing_dir: str, table_dir: str, late_dir: str,
           checkpoint_dir: str, lateness_days: int = DEFAULT_LATENESS_DAYS,
-          max_files_per_trigger: int = 4, available_now: bool = True
+          max_files_per_trigger: int = 4, available_now: bool = True, delay: str = "1 day"
           ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start (or resume) the daily aggregate and the late-row side table."""
     source = (spark.readStream.schema(schemas.FEATURE_USAGE)
@@ -96,15 +92,15 @@ def start(spark: SparkSession, landing_dir: str, table_dir: str, late_dir: str,
     # Watermarks need a session-zone timestamp; deadlines are converted the
     # same way so that both sides of every comparison agree.
     timed = source.withColumn("_event", F.col("ingested_at").cast("timestamp")).withWatermark(
-        "_event", "0 seconds")
+        "_event", delay)
     rows = classified(timed, lateness_days)
-    on_time = rows.where(after_watermark(F.col("_on_time"))).select(
+    on_time = rows.where(F.coalesce("_on_time", F.col("usage_date").isNull())).select(
         "usage_date", "feature_name", "usage_count", "usage_duration_secs", "error_count",
         "_event", (F.unix_micros(F.col("_deadline").cast("timestamp")) / 1000).cast("long")
         .alias("_deadline_ms"))
     daily = on_time.groupBy("usage_date", "feature_name").applyInPandasWithState(
         _accumulate, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    late = rows.where(after_watermark(~F.col("_on_time"))).drop("_deadline", "_on_time", "_event")
+    late = rows.where(~F.col("_on_time")).drop("_deadline", "_on_time", "_event")
 
     def run(df: DataFrame, path: str, name: str) -> StreamingQuery:
         writer = (df.writeStream.format("parquet").outputMode("append").option("path", path)
@@ -127,9 +123,6 @@ def daily_with_late_counts(spark: SparkSession, table_dir: str, late_dir: str) -
         "errors", F.coalesce(F.col("late_rows"), F.lit(0).cast("long")).alias("late_rows"))
 
 
-
-
-
 # The state function runs in Python workers; ship it (and the constants it
 # reads) by value so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

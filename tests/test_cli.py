@@ -6,6 +6,7 @@ import tempfile
 
 from revlake.__main__ import available_jobs, main
 from revlake.plans import jobs
+from revlake.plans.warehouse.marts import AS_OF_SETTING
 from tests.conftest import assert_same_rows, table_dir
 
 
@@ -21,3 +22,13 @@ def test_cli_lists_only_table_jobs():
     names = available_jobs()
     assert "account_activity_fct" in names and "warehouse_build" in names
     assert "models_dir" not in names
+
+
+def test_run_date_reaches_dated_jobs(spark):
+    month = lambda: jobs.kpi_logo_churn(spark, table_dir("sf0.001")).agg({"month": "max"}).first()[0]
+    latest = month()
+    spark.conf.set(AS_OF_SETTING, "2024-06-30")
+    try:
+        assert month() < latest
+    finally:
+        spark.conf.unset(AS_OF_SETTING)

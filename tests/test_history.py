@@ -13,7 +13,7 @@ from revlake.plans import jobs
 from revlake.plans.history import changes
 from revlake.plans.warehouse import marts
 from revlake.sources import csv_load
-from revlake.sources.raw import load_raw
+from revlake.sources.raw import load_raw, read_source
 from tests.conftest import assert_same_rows, table_dir
 
 TRACKED = changes.TRACKED
@@ -255,7 +255,8 @@ def test_incremental_merge_survives_interrupted_replace(spark):
             raw.churn_events, late)
     clean = [tuple(r) for r in changes.merge_new_usage(spark, path, *args,
                                                        batch_id="b1").collect()]
-    # Stop in the middle of replacing the months: one month's files are gone.
+    # Stop in the middle of replacing the months: not committed, one month's files are gone.
+    os.remove(f"{path}__staging/b1__committed/_SUCCESS")
     month = sorted(d for d in os.listdir(path) if d.startswith("activity_month=2025-1"))[0]
     _break_table(os.path.join(path, month))
     again = [tuple(r) for r in changes.merge_new_usage(spark, path, *args,
@@ -279,3 +280,45 @@ def test_csv_unparseable_lines_are_quarantined(spark):
     assert rows["a1"].account_name == 'Acme, "Inc"' and rows["a3"].seats is None
     rejected = [r[csv_load.CORRUPT] for r in bad.collect()]
     assert len(rejected) == 1 and rejected[0].startswith("a2,")
+
+
+def test_replayed_batch_changes_nothing(spark):
+    raw = load_raw(spark, table_dir("sf0.001"))
+    loaded = F.col("ingested_at")
+    cuts = [F.lit(dt.datetime(2025, 7, 1)), F.lit(dt.datetime(2025, 10, 1))]
+    parts = [raw.feature_usage.where(c) for c in (loaded < cuts[0], (loaded >= cuts[0]) & (loaded < cuts[1]), loaded >= cuts[1])]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/activity"
+    build = lambda usage: marts.account_activity_fct(raw.accounts, raw.subscriptions, usage, raw.support_tickets, raw.churn_events)
+    changes.store_activity(spark, build(parts[0]), path)
+    full = None
+    for batch, usage in (("b1", parts[0].union(parts[1])), ("b2", raw.feature_usage), ("b1", parts[0].union(parts[1]))):
+        full = changes.merge_new_usage(spark, path, raw.accounts, raw.subscriptions, usage, raw.support_tickets,
+                                       raw.churn_events, parts[1] if batch == "b1" else parts[2], batch_id=batch)
+    want = build(raw.feature_usage)
+    assert_same_rows([tuple(r) for r in full.select(want.columns).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_new_and_returned_accounts_join_the_dimension(spark):
+    raw = load_raw(spark, table_dir("sf0.001"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/dim"
+    first, second = [r.account_id for r in raw.accounts.orderBy("account_id").limit(2).collect()]
+    none = read_source(spark, table_dir("sf0.001"), "account_updates").limit(0)
+    row = {"changed_at": dt.datetime(2025, 1, 1), "change_id": 1, "account_id": second, "op": "delete"}
+    change = lambda **new: spark.createDataFrame([tuple((row | new).get(c) for c in none.columns)], none.schema)
+    changes.apply_account_feed(spark, raw.accounts.where(F.col("account_id") != first), change(), path)
+    assert {first, second}.isdisjoint({r.account_id for r in spark.read.parquet(path).collect()})
+    back = change(op="update", change_id=2, changed_at=dt.datetime(2025, 2, 1), plan_tier="Pro")
+    found = {r.account_id: r for r in changes.apply_account_feed(spark, raw.accounts, back, path).collect()}
+    names = {r.account_id: r.account_name for r in raw.accounts.collect()}
+    assert set(found) == set(names) and found[second].plan_tier == "Pro"
+    assert all(found[k].account_name == names[k] for k in (first, second))
+
+
+def test_snapshots_of_two_days_and_a_repeat(spark):
+    day = lambda d: F.lit(dt.date(2024, 1, d))
+    shot = lambda seats: spark.createDataFrame([("s1", seats)], "id string, seats int")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
+    for seats, d in ((1, 1), (2, 5), (3, 5), (3, 5)):
+        found = changes.apply_snapshot(spark, shot(seats), "id", ["seats"], day(d), path)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("s1", 1, dt.date(2024, 1, 1), dt.date(2024, 1, 5), False), ("s1", 3, dt.date(2024, 1, 5), None, True)]

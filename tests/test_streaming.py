@@ -84,3 +84,36 @@ def test_churn_alert_stream_matches_reference_sql(spark):
                        max_files_per_trigger=5).awaitTermination()
     out = churn_alerts.read_alerts(spark, f"{base}/alerts")
     compare_with_sql(out, reference_sql()["churn_alert_stream"], folder)
+
+
+def _one_file_per_row(spark, rows, schema, landing):
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_tickets_of_one_day_count_in_any_number_of_batches(spark):
+    """Five tickets made up for the test, one per batch, then an end-of-input row."""
+    schema = spark.read.parquet(f"{table_dir('sf0.001')}/support_tickets.parquet").schema
+    row = lambda k, account, day: tuple({"ticket_id": f"t{k}", "account_id": account, "submitted_at": day, "satisfaction_score": 5.0,
+                                         "escalation_flag": True}.get(f.name) for f in schema)
+    day = dt.date(2025, 12, 31)
+    for files in (1, 100):
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        _one_file_per_row(spark, [row(k, "a", day) for k in range(5)] + [row(9, None, day + dt.timedelta(days=2))], schema, f"{base}/in")
+        churn_alerts.start(spark, f"{base}/in", f"{base}/alerts", f"{base}/ckpt", max_files_per_trigger=files).awaitTermination()
+        assert [tuple(r) for r in churn_alerts.read_alerts(spark, f"{base}/alerts").collect()] == [("a", day, 5.0, 5)]
+
+
+def test_usage_of_one_load_time_counts_in_any_number_of_batches(spark):
+    """Five usage rows made up for the test, one per batch, then an end-of-input row."""
+    schema = spark.read.parquet(f"{table_dir('sf0.001')}/feature_usage.parquet").schema
+    day = dt.date(2025, 3, 1)
+    row = lambda k, used, loaded: tuple({"usage_id": f"u{k}", "subscription_id": "s", "usage_date": used, "feature_name": "f",
+                                         "usage_count": 2, "ingested_at": loaded}.get(f.name) for f in schema)
+    loaded = dt.datetime(2025, 3, 1, 12)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _one_file_per_row(spark, [row(k, day, loaded) for k in range(5)] + [row(9, None, loaded + dt.timedelta(days=60))], schema, f"{base}/in")
+    for query in usage_daily.start(spark, f"{base}/in", f"{base}/daily", f"{base}/late", f"{base}/ckpt", max_files_per_trigger=1):
+        query.awaitTermination()
+    found = usage_daily.daily_with_late_counts(spark, f"{base}/daily", f"{base}/late").collect()
+    assert [(r.usage_date, r.usage_rows, r.uses, r.late_rows) for r in found] == [(day, 5, 10, 0)]

@@ -70,5 +70,7 @@ def rule_count(model: str, column: str, check: str, violations: DataFrame) -> Da
         F.lit(check).alias("check_name"), "failures")
 
 
-def status_of(failures: Column) -> Column:
-    return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail"))
+def status_of(failures: Column, warned: Column | None = None) -> Column:
+    """``pass`` without failures, else ``fail``, or ``warn`` where ``warned`` holds."""
+    failed = F.lit("fail") if warned is None else F.when(warned, "warn").otherwise("fail")
+    return F.when(failures == 0, F.lit("pass")).otherwise(failed)

@@ -31,6 +31,15 @@ def kpi_active_days(subscriptions: DataFrame, feature_usage: DataFrame) -> DataF
         F.sum("_rows").alias("usage_rows"))
 
 
+def subscription_active_days(feature_usage: DataFrame) -> DataFrame:
+    """Distinct usage days and rows per subscription and Monday week."""
+    per_day = (feature_usage.where(F.col("usage_date").isNotNull()
+                                   & F.col("subscription_id").isNotNull())
+               .groupBy("subscription_id", "usage_date").agg(F.count(F.lit(1)).alias("_rows")))
+    return per_day.groupBy("subscription_id", F.trunc("usage_date", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("active_days"), F.sum("_rows").alias("usage_rows"))
+
+
 def kpi_feature_adoption(accounts: DataFrame, subscriptions: DataFrame,
                          feature_usage: DataFrame) -> DataFrame:
     """Share of all accounts that have used each feature."""
@@ -71,6 +80,8 @@ def kpi_error_rate(feature_usage: DataFrame) -> DataFrame:
 
 # Lower edges of the early-usage buckets: uses in the first 30 days.
 DEFAULT_EDGES = (1, 10, 50, 200)
+# The same for seconds of use: any, an hour, ten hours, fifty hours.
+DURATION_EDGES = (1, 3600, 36_000, 180_000)
 
 
 def bucket_labels(edges: Sequence[int]) -> list[tuple[int | None, int | None, str]]:
@@ -86,11 +97,16 @@ def bucket_labels(edges: Sequence[int]) -> list[tuple[int | None, int | None, st
 
 def activation_threshold(accounts: DataFrame, subscriptions: DataFrame,
                          feature_usage: DataFrame, churn_events: DataFrame,
-                         edges: Sequence[int] = DEFAULT_EDGES) -> DataFrame:
-    """Churn rate by usage volume in an account's first 30 days."""
+                         edges: Sequence[int] = DEFAULT_EDGES,
+                         measure: str = "usage_count") -> DataFrame:
+    """Churn rate by usage volume in an account's first 30 days.
+
+    ``measure`` is the usage column summed up: ``usage_count`` or
+    ``usage_duration_secs``; ``edges`` are in its unit.
+    """
     per_day = (feature_usage.where(F.col("usage_date").isNotNull())
                .groupBy("subscription_id", "usage_date")
-               .agg(F.sum(F.coalesce(F.col("usage_count"), F.lit(0).cast("long"))).alias("_u")))
+               .agg(F.sum(F.coalesce(F.col(measure), F.lit(0).cast("long"))).alias("_u")))
     acc = accounts.where(F.col("signup_date").isNotNull()).select("account_id", "signup_date")
     early = (per_day.join(_sub_accounts(subscriptions), "subscription_id", "inner")
              .join(acc, "account_id", "inner")

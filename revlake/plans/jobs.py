@@ -20,7 +20,7 @@ from revlake.plans.support import kpis as support
 from revlake.plans.warehouse import build, marts, staging
 from revlake.session import job_dir, layout_tag
 from revlake.sources.raw import load_raw, read_source
-from revlake.sources.sinks import read_table, write_table
+from revlake.sources.sinks import read_table, store_tables, write_table
 
 
 # --- warehouse models -------------------------------------------------------
@@ -81,8 +81,9 @@ def account_activity_fct(spark: SparkSession, source_dir: str) -> DataFrame:
 def data_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 51 declared data tests, stored as a table and returned from it."""
     raw = load_raw(spark, source_dir)
-    report = checks.data_quality_suite(checks.warehouse_models(raw))
-    path = write_table(report, f"{job_dir(spark, 'data_quality_suite', source_dir)}/report")
+    base = job_dir(spark, "data_quality_suite", source_dir)
+    models = store_tables(spark, checks.tested_columns(checks.warehouse_models(raw)), f"{base}/models")
+    path = write_table(checks.data_quality_suite(models), f"{base}/report")
     return read_table(spark, path)
 
 
@@ -267,6 +268,11 @@ def kpi_active_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.kpi_active_days(raw.subscriptions, raw.feature_usage)
 
 
+def subscription_active_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct usage days and rows per subscription and Monday week."""
+    return engagement.subscription_active_days(read_source(spark, source_dir, "feature_usage"))
+
+
 def kpi_feature_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of all accounts that have used each feature."""
     raw = load_raw(spark, source_dir)
@@ -291,6 +297,14 @@ def activation_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
                                            raw.churn_events)
 
 
+def activation_by_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate by time of use in an account's first 30 days."""
+    raw = load_raw(spark, source_dir)
+    return engagement.activation_threshold(raw.accounts, raw.subscriptions, raw.feature_usage,
+                                           raw.churn_events, engagement.DURATION_EDGES,
+                                           "usage_duration_secs")
+
+
 def beta_usage_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation over accounts of beta-usage share with CSAT and with upgrade rate."""
     raw = load_raw(spark, source_dir)
@@ -392,8 +406,10 @@ def account_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def account_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the type-2 account history from the whole feed and store it."""
-    history = changes.account_scd2(read_source(spark, source_dir, "account_updates"))
-    path = write_table(history, f"{job_dir(spark, 'account_scd2', source_dir)}/account_history")
+    base = job_dir(spark, "account_scd2", source_dir)
+    feed = read_table(spark, write_table(
+        changes.distinct_changes(read_source(spark, source_dir, "account_updates")), f"{base}/changes"))
+    path = write_table(changes.account_versions(feed), f"{base}/account_history")
     return read_table(spark, path)
 
 
@@ -413,7 +429,7 @@ def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled account-days split by time, with a 30-day gap between the splits."""
     raw = load_raw(spark, source_dir)
-    return churn.churn_training_set(pipeline.activity(raw), raw.churn_events)
+    return churn.churn_training_set(pipeline.activity(raw))
 
 
 def churn_encoding(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ computed by distributed aggregates, never by pulling rows to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -101,9 +102,22 @@ RELATIONSHIPS = [
 ]
 
 
-def data_quality_suite(models: dict[str, DataFrame]) -> DataFrame:
+def tested_columns(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The models with only those columns that some data test looks at."""
+    links = [pair for child, col, parent, field in RELATIONSHIPS
+             for pair in ((child, col), (parent, field))]
+    tested = {*UNIQUE_KEYS, *NOT_NULL_ONLY, *links}
+    return {name: model.select(*[c for c in model.columns if (name, c) in tested])
+            for name, model in models.items()}
+
+
+def data_quality_suite(models: dict[str, DataFrame],
+                       warn_only: Collection[tuple[str, str, str]] = ()) -> DataFrame:
     """One row per declared data test with its failure count and status.
 
+    Tests named in ``warn_only`` as (model, column, check) report ``warn``
+    instead of ``fail``. A model is read by several tests, so pass stored ones.
+
     unique: distinct non-NULL values occurring twice or more; not_null: NULL
     rows; relationships: non-NULL child rows without a parent. Not-null
     counts of one model come from a single aggregate over it.
@@ -128,9 +142,11 @@ def data_quality_suite(models: dict[str, DataFrame]) -> DataFrame:
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
+    warned = F.concat_ws(".", "model", "column_name", "check_name").isin(
+        [".".join(test) for test in warn_only])
     return report.select("model", "column_name", "check_name",
                          F.col("failures").cast("long").alias("failures"),
-                         status_of(F.col("failures")).alias("status"))
+                         status_of(F.col("failures"), warned).alias("status"))
 
 
 # --- raw-table profiling ----------------------------------------------------

@@ -11,7 +11,6 @@ reported, never raised.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from revlake.functions import surrogate_key
 from revlake.plans.quality import checks
 from revlake.plans.warehouse import marts, staging
 from revlake.sources.raw import RawTables
-from revlake.sources.sinks import publish_views, read_table, write_table
+from revlake.sources.sinks import publish_views, read_table, store_tables, write_table
 
 MART_NAMES = [
     "account_dim", "subscription_dim", "revenue_fct", "feature_usage_fct",
@@ -60,13 +59,7 @@ def build_warehouse(spark: SparkSession, raw: RawTables, target_dir: str,
     Returns one row per mart with its stored row count.
     """
     publish_views(staged_tables(raw))
-    frames = mart_frames(raw, as_of)
-    # The marts are independent: submitting their writes from a few threads
-    # lets their stages share the cluster instead of running one by one.
-    with ThreadPoolExecutor(max_workers=min(len(frames), parallel_writes)) as pool:
-        paths = dict(zip(frames, pool.map(
-            lambda item: write_table(item[1], f"{target_dir}/marts/{item[0]}"), frames.items())))
-    stored = {name: read_table(spark, path) for name, path in paths.items()}
+    stored = store_tables(spark, mart_frames(raw, as_of), f"{target_dir}/marts", parallel_writes)
     models = checks.warehouse_models(raw, as_of)
     models.update(stored)
     models["account_support"] = stored["support_tickets_fct"]

@@ -315,20 +315,20 @@ def ticket_days(support_tickets: DataFrame) -> DataFrame:
 def usage_days(subscriptions: DataFrame, feature_usage: DataFrame) -> DataFrame:
     """Usage measures per (account_id, usage day), through the subscription.
 
-    Usage meets subscriptions first: Spark broadcasts the subscriptions when
-    they are measured small, and otherwise shuffles both sides, where
-    adaptive execution splits the partition of a subscription carrying a
-    large share of usage across tasks. Two hash aggregates follow, first per
-    (account, day, feature), which makes the distinct feature count a plain
-    count, then per (account, day); both combine map-side.
+    Usage is summed per (subscription, day, feature) before it meets the
+    subscriptions, so a subscription carrying a large share of all usage
+    brings at most one row per day and feature into the join. Two hash
+    aggregates follow, first per (account, day, feature), which makes the
+    distinct feature count a plain count, then per (account, day).
     """
-    joined = feature_usage.join(subscriptions.select("subscription_id", "account_id"),
-                                "subscription_id", "inner")
-    per_feature = joined.groupBy("account_id", "usage_date", "feature_name").agg(
+    sums = ["beta_rows", "usage_count", "usage_duration_secs", "error_count"]
+    per_subscription = feature_usage.groupBy("subscription_id", "usage_date", "feature_name").agg(
         count_when(F.col("is_beta_feature")).alias("beta_rows"),
-        F.sum("usage_count").alias("usage_count"),
-        F.sum("usage_duration_secs").alias("usage_duration_secs"),
-        F.sum("error_count").alias("error_count"))
+        *[F.sum(c).alias(c) for c in sums[1:]])
+    joined = per_subscription.join(subscriptions.select("subscription_id", "account_id"),
+                                   "subscription_id", "inner")
+    per_feature = joined.groupBy("account_id", "usage_date", "feature_name").agg(
+        *[F.sum(c).alias(c) for c in sums])
     return (per_feature.groupBy("account_id", F.col("usage_date").alias("activity_date"))
             .agg(F.count("feature_name").alias("total_features_used"),
                  F.sum("beta_rows").alias("total_beta_features_used"),
@@ -379,23 +379,23 @@ def account_activity_fct(accounts: DataFrame, subscriptions: DataFrame,
                          churn_events: DataFrame) -> DataFrame:
     """One row per account and day with usage, a ticket or a churn event.
 
-    The three daily rollups are stacked and combined by one aggregate on
-    (account_id, day) instead of being joined to a separately built spine;
-    each rollup has at most one row per key, so ``max`` just picks it. A
-    NULL day is kept as a row of its own whose measures are blank, as it
+    The ticket and usage rollups and the churn days are stacked and combined
+    by one hash aggregate on (account_id, day) instead of being joined to a
+    separately built spine; each has at most one row per key, so ``max`` just
+    picks it. The few churn measures, text among them, are joined afterwards.
+    A NULL day is kept as a row of its own whose measures are blank, as it
     could never match any rollup in an equi-join.
     """
-    rollups = [
-        ticket_days(support_tickets),
-        usage_days(subscriptions, feature_usage),
-        churn_days(churn_events).withColumn("_has_churn", F.lit(True)),
-    ]
-    stacked = rollups[0].unionByName(rollups[1], allowMissingColumns=True).unionByName(
-        rollups[2], allowMissingColumns=True)
+    churn = churn_days(churn_events)
+    stacked = (ticket_days(support_tickets)
+               .unionByName(usage_days(subscriptions, feature_usage), allowMissingColumns=True)
+               .unionByName(churn.select("account_id", "activity_date"), allowMissingColumns=True))
     measures = {**_TICKET_DAY_MEASURES, **_USAGE_DAY_MEASURES, **_CHURN_DAY_MEASURES}
     combined = stacked.groupBy("account_id", "activity_date").agg(
-        *[F.max(c).alias(c) for c in measures],
-        F.max("_has_churn").alias("_has_churn"))
+        *[F.max(c).alias(c) for c in (*_TICKET_DAY_MEASURES, *_USAGE_DAY_MEASURES)])
+    of_churn = churn.withColumnsRenamed({"account_id": "_account", "activity_date": "_day"})
+    combined = combined.join(of_churn, F.col("account_id").eqNullSafe(F.col("_account"))
+                             & (F.col("activity_date") == F.col("_day")), "left")
     keyed = F.col("activity_date").isNotNull()
 
     def measure(name: str, zero) -> Column:
@@ -413,5 +413,5 @@ def account_activity_fct(accounts: DataFrame, subscriptions: DataFrame,
         "account_id", "activity_date", "account_name", "industry", "country",
         "signup_date", "referral_source", "plan_tier", "number_of_seats", "is_trial",
         *[measure(c, z) for c, z in measures.items()],
-        F.coalesce(F.when(keyed, F.col("_has_churn")), F.lit(False)).alias("churned_today"),
+        F.col("_day").isNotNull().alias("churned_today"),
     )

@@ -97,20 +97,21 @@ def load_exports(spark: SparkSession, export_dir: str, target_dir: str,
                  reference: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load every exported source table under ``export_dir``.
 
-    Each table is parsed with its fixed schema and written once to
-    ``<target_dir>/<table>``; unparseable lines go to
-    ``<target_dir>/quarantine/<table>``. With ``reference`` tables given,
+    Each table is parsed with its fixed schema and written once, to
+    ``<target_dir>/<table>``: typed rows under ``outcome=loaded``, unparseable
+    lines under ``outcome=rejected``. With ``reference`` tables given,
     the report also counts loaded rows that equal a reference row.
     """
-    from revlake.sources.sinks import read_table, write_table
+    from revlake.sources.sinks import write_table
 
     reports = []
     for name in schemas.WAREHOUSE_SOURCES:
-        parsed = read_csv_table(spark, f"{export_dir}/{name}", name).cache()
-        good, bad = split_loaded(parsed)
-        loaded = read_table(spark, write_table(good, f"{target_dir}/{name}"))
-        rejected = read_table(spark, write_table(bad, f"{target_dir}/quarantine/{name}"))
-        parsed.unpersist()
+        outcome = F.when(F.col(CORRUPT).isNull(), "loaded").otherwise("rejected")
+        parsed = read_csv_table(spark, f"{export_dir}/{name}", name).withColumn("outcome", outcome)
+        path = write_table(parsed, f"{target_dir}/{name}", partition_by=["outcome"])
+        stored = spark.read.schema(parsed.schema).parquet(path)
+        loaded = split_loaded(stored.where("outcome = 'loaded'").drop("outcome"))[0]
+        rejected = split_loaded(stored.where("outcome = 'rejected'").drop("outcome"))[1]
         source = reference[name] if reference else loaded
         reports.append(load_report(name, loaded, rejected, source))
     out = reports[0]

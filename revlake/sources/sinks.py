@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,18 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def store_tables(spark: SparkSession, frames: dict[str, DataFrame], folder: str,
+                 parallel_writes: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables under ``folder`` by name and return them as stored.
+
+    Submitting the writes from a few threads lets their stages share the
+    cluster instead of running one by one.
+    """
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        paths = pool.map(lambda item: write_table(item[1], f"{folder}/{item[0]}"), frames.items())
+        return {name: read_table(spark, path) for name, path in zip(frames, paths)}
+
+
 def table_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a finished write (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

@@ -21,6 +21,7 @@ LAZY_JOBS = [
     "time_to_churn_cohorts", "churn_reasons_by_tier", "churn_leading_indicators",
     "reactivation_value", "upgrade_funnel", "kpi_active_days", "kpi_feature_adoption",
     "beta_adoption", "kpi_error_rate", "activation_threshold", "beta_usage_correlation",
+    "subscription_active_days", "activation_by_duration",
     "usage_daily", "feature_usage_by_tier", "usage_spikes", "approx_feature_reach",
     "account_summary", "kpi_support_health", "support_tipping_point", "priority_share",
     "support_latency", "support_forecast", "account_health", "ticket_backlog_daily",
@@ -45,3 +46,15 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "IsNull(end_date)" in plan and "IsNotNull(churn_flag)" in plan
     read = plan[plan.index("ReadSchema: struct<"):].split(">", 1)[0]
     assert "subscription_id" not in read and "arr_amount" not in read
+
+
+def test_usage_is_summed_by_hash_before_it_meets_subscriptions(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.account_activity_fct(spark, table_dir("sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortAggregate" not in plan
+    assert "HashAggregate(keys=[subscription_id" in plan

@@ -89,3 +89,15 @@ def test_data_quality_suite_against_brute_force(spark):
     assert all(r.status == ("pass" if r.failures == 0 else "fail") for r in report)
     # The sample holds a repeated (usage_id, subscription_id) delivery.
     assert got[("stg_feature_usage", "feature_usage_pk", "unique")] >= 1
+
+
+def test_tests_can_warn_instead_of_fail(spark):
+    from revlake.plans.quality import checks
+    from revlake.sources.raw import load_raw
+
+    models = checks.tested_columns(checks.warehouse_models(load_raw(spark, table_dir("sf0.001"))))
+    repeated = ("stg_feature_usage", "feature_usage_pk", "unique")
+    report = checks.data_quality_suite(models, warn_only=[repeated]).collect()
+    status = {(r.model, r.column_name, r.check_name): r.status for r in report}
+    assert status[repeated] == "warn"
+    assert [test for test, s in status.items() if s == "warn"] == [repeated]

@@ -220,6 +220,18 @@ def link_groups(groups: DataFrame, percent: int, full: bool) -> DataFrame:
             .mapInArrow(link, "leader long, i long, j long, part long, doc_id long"))
 
 
+def one_of_each(groups: DataFrame) -> DataFrame:
+    """``groups`` (leader, i, j, part, doc_id) without those whose members form another group as well.
+
+    Near copies share many shingles, whose leaders differ, and so meet again and again.
+    """
+    keys = ["leader", "i", "j", "part"]
+    members = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members")]
+    chosen = (groups.groupBy(*keys).agg(*members).groupBy("first", "size", "members")
+              .agg(F.min(F.struct(*keys)).alias("group")).select("group.*"))
+    return groups.join(chosen, keys, "left_semi")
+
+
 def near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
@@ -240,16 +252,19 @@ def near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
     prefixes = stored(shared.groupBy("doc_id").agg(F.collect_list("shingle").alias("shingles"))
                       .join(classes.select(F.col("class_id").alias("doc_id"), F.col("n_shingles").alias("n")), "doc_id")
                       .join(described.select("doc_id", "marks"), "doc_id"), "prefixes")
-    members = shared.select("leader", "doc_id").distinct().join(prefixes, "doc_id")
+    sizes = classes.select(F.col("class_id").alias("doc_id"), F.col("n_shingles").alias("n"))
+    members = shared.select("leader", "doc_id").distinct().join(sizes, "doc_id")
     weights = members.groupBy("leader").agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST))) / BLOCK).alias("blocks"))
-    # A group of several blocks meets as all pairs of two blocks.
+    # A group of several blocks meets as all pairs of two blocks. Prefixes join last, so they move once.
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("blocks", F.lit(2)) - 1))
-    dealt = (members.join(weights, "leader").withColumn("own", F.when(F.col("blocks") > 1, block).otherwise(0))
+    dealt = (members.select("leader", "doc_id").join(weights, "leader")
+             .withColumn("own", F.when(F.col("blocks") > 1, block).otherwise(0))
              .withColumn("other", other).where("own <> other")
              .select("leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     F.lit(0).cast("long").alias("part"), "doc_id", "n", "shingles", "marks"))
-    likely = stored(link_groups(dealt, percent, full=False), "likely-groups")
+                     F.lit(0).cast("long").alias("part"), "doc_id")
+             .join(prefixes, "doc_id"))
+    likely = stored(one_of_each(stored(link_groups(dealt, percent, full=False), "likely-groups")), "distinct-groups")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -8,12 +8,15 @@ rows becomes a handful of rows per task before any shuffle or join.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.functions import count_when, safe_ratio
+from revlake.plans.revenue.kpis import counted
+from revlake.plans.warehouse.marts import as_of_literal
 
 
 def _sub_accounts(subscriptions: DataFrame) -> DataFrame:
@@ -265,3 +268,78 @@ def approx_feature_reach(subscriptions: DataFrame, feature_usage: DataFrame,
         "feature_name", "month",
         F.hll_sketch_estimate("reach_sketch").cast("double").alias("approx_accounts"),
         "rows_seen")
+
+
+def subscription_engagement(subscriptions: DataFrame, feature_usage: DataFrame,
+                            as_of: dt.date | str | None = None) -> DataFrame:
+    """Recent active days and idle time of every paying subscription.
+
+    The 28 days that end with ``as_of`` stand beside the 28 before them. A
+    subscription never used has been idle since its start.
+    """
+    day = as_of_literal(as_of)
+    paying = counted(subscriptions).where(F.col("mrr_amount") > 0)
+    age = F.datediff(day, "usage_date")
+    days = (feature_usage.where(F.col("usage_date") <= day)
+            .select("subscription_id", "usage_date").distinct())
+    used = days.groupBy("subscription_id").agg(
+        F.count_if(age < 7).alias("_7d"), F.count_if(age < 28).alias("_28d"),
+        F.count_if(age.between(28, 55)).alias("_before"), F.max("usage_date").alias("last_used"))
+    zero = F.lit(0).cast("long")
+    return paying.join(used, "subscription_id", "left").select(
+        "subscription_id", "account_id", "plan_tier", "mrr_amount",
+        F.coalesce("_7d", zero).alias("active_days_7d"),
+        F.coalesce("_28d", zero).alias("active_days_28d"),
+        F.coalesce("_before", zero).alias("previous_active_days_28d"), "last_used",
+        F.datediff(day, F.coalesce("last_used", "start_date")).cast("long").alias("idle_days"))
+
+
+# Days after first using a feature over which an account's MRR is followed.
+EXPANSION_DAYS = 90
+
+
+def expansion_by_feature(subscriptions: DataFrame, feature_usage: DataFrame,
+                         as_of: dt.date | str | None = None) -> DataFrame:
+    """MRR that accounts gained in the 90 days after first using each feature.
+
+    MRR on a day is the running sum of an account's subscription starts and ends.
+    These and the days asked for are stacked into one window per account, so no
+    adoption is paired with every subscription. Only accounts whose 90 days
+    are over by ``as_of`` enter the sums.
+    """
+    day = as_of_literal(as_of)
+    zero = F.lit(0).cast("long")
+    adopted = (feature_usage.where(F.col("feature_name").isNotNull() & F.col("usage_date").isNotNull())
+               .groupBy("subscription_id", "feature_name").agg(F.min("usage_date").alias("day"))
+               .join(_sub_accounts(subscriptions), "subscription_id")
+               .groupBy("account_id", "feature_name").agg(F.min("day").alias("day")))
+    asked = adopted.select("account_id", "feature_name", F.explode(F.array(
+        F.struct("day", F.lit(False).alias("later")),
+        F.struct(F.date_add("day", EXPANSION_DAYS).alias("day"), F.lit(True).alias("later")))).alias("at"))
+    mrr = F.coalesce("mrr_amount", zero)
+    lasted = F.col("start_date").isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") > F.col("start_date")))
+    changes = (subscriptions.where(lasted).select("account_id", F.explode(F.array(
+        F.struct(F.col("start_date").alias("day"), mrr.alias("delta")),
+        F.struct(F.col("end_date").alias("day"), (-mrr).alias("delta")))).alias("c"))
+        .where(F.col("c.day").isNotNull())
+        .groupBy("account_id", F.col("c.day").alias("day")).agg(F.sum("c.delta").alias("delta")))
+    stacked = asked.select("account_id", "feature_name", "at.day", "at.later", zero.alias("delta")).unionByName(
+        changes, allowMissingColumns=True)
+    so_far = (Window.partitionBy("account_id").orderBy("day")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    state = stacked.withColumn("mrr", F.sum("delta").over(so_far)).where(F.col("later").isNotNull())
+    per_account = state.groupBy("account_id", "feature_name").agg(
+        F.max("day").alias("until"), F.max(F.when(~F.col("later"), F.col("mrr"))).alias("before"),
+        F.max(F.when(F.col("later"), F.col("mrr"))).alias("after"))
+    observed = F.col("until") <= day
+    expanded = observed & (F.col("before") > 0) & (F.col("after") > F.col("before"))
+
+    def total(cond: F.Column, value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, value)), zero)
+
+    return per_account.groupBy("feature_name").agg(
+        F.count(F.lit(1)).alias("adopters"), F.count_if(observed).alias("observed_adopters"),
+        total(observed, F.col("before")).alias("opening_mrr"),
+        F.count_if(expanded).alias("expanded_accounts"),
+        total(expanded, F.col("after") - F.col("before")).alias("expansion_mrr")).withColumn(
+        "expansion_rate", safe_ratio("expansion_mrr", "opening_mrr"))

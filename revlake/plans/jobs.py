@@ -335,6 +335,18 @@ def approx_feature_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return engagement.approx_feature_reach(raw.subscriptions, raw.feature_usage)
 
 
+def subscription_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recent active days and idle time of every paying subscription."""
+    raw = load_raw(spark, source_dir)
+    return engagement.subscription_engagement(raw.subscriptions, raw.feature_usage)
+
+
+def kpi_expansion_by_feature(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR gained by accounts in the 90 days after first using each feature."""
+    raw = load_raw(spark, source_dir)
+    return engagement.expansion_by_feature(raw.subscriptions, raw.feature_usage)
+
+
 # --- support ----------------------------------------------------------------
 
 def account_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,6 +401,18 @@ def approx_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return support.approx_latency_quantiles(read_source(spark, source_dir, "support_tickets"))
 
 
+def support_backlog_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of tickets answered and resolved within their targets, per week and priority."""
+    return support.support_backlog_sla(read_source(spark, source_dir, "support_tickets"))
+
+
+def account_health_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One health score per account and month from usage, tickets, CSAT and MRR."""
+    raw = load_raw(spark, source_dir)
+    return support.account_health_score(mrr_movements(spark, source_dir), raw.subscriptions,
+                                        raw.feature_usage, raw.support_tickets)
+
+
 # --- warehouse build and change history -------------------------------------
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,6 +437,30 @@ def account_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def activity_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store daily activity with the attributes each account had on that day."""
+    base = job_dir(spark, "activity_point_in_time", source_dir)
+    feed = read_table(spark, write_table(
+        changes.distinct_changes(read_source(spark, source_dir, "account_updates")), f"{base}/changes"))
+    path = write_table(changes.activity_point_in_time(
+        account_activity_fct(spark, source_dir), read_source(spark, source_dir, "accounts"), feed,
+        changes.account_versions(feed)), f"{base}/activity")
+    return read_table(spark, path)
+
+
+def account_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all tables without the rows of deleted accounts; rows erased per table."""
+    tables = load_raw(spark, source_dir).as_dict() | {
+        "account_updates": read_source(spark, source_dir, "account_updates")}
+    return changes.erase_accounts(spark, tables, job_dir(spark, "account_erasure", source_dir))
+
+
+def gated_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and test the warehouse and publish the marts whose data tests pass."""
+    return build.publish_tested(spark, load_raw(spark, source_dir),
+                                job_dir(spark, "gated_publish", source_dir))
+
+
 # --- churn prediction -------------------------------------------------------
 
 def models_dir(spark: SparkSession, source_dir: str) -> str:

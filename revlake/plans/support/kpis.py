@@ -8,6 +8,7 @@ large share of all tickets still yields at most one row per calendar day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -284,3 +285,80 @@ def approx_latency_quantiles(support_tickets: DataFrame) -> DataFrame:
         F.percentile_approx(h, list(LATENCY_QUANTILES), QUANTILE_ACCURACY).alias("_q"))
     return g.select("priority", "n", F.col("_q")[0].alias("p50_hours"),
                     F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"))
+
+
+# Service targets per priority: minutes to first response, hours to resolution.
+SERVICE_TARGETS = {"urgent": (30, 24), "high": (60, 48), "medium": (120, 72), "low": (240, 120)}
+
+
+def support_backlog_sla(support_tickets: DataFrame,
+                        targets: Mapping[str, tuple[float, float]] = SERVICE_TARGETS) -> DataFrame:
+    """Share of tickets answered and resolved within their priority's targets, per week.
+
+    Unanswered and open tickets count as late. Priorities without a target get
+    their ticket count only.
+    """
+    def within(column: str, which: int) -> F.Column:
+        hit = F.lit(False)
+        for priority, limits in targets.items():
+            hit = hit | ((F.col("priority") == priority) & (F.col(column) <= limits[which]))
+        return hit
+
+    answered, resolved = within("first_response_time_minutes", 0), within("resolution_time_hours", 1)
+    weekly = support_tickets.groupBy(F.trunc("submitted_at", "week").alias("week_start"), "priority").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if(answered).alias("answered"),
+        F.count_if(resolved).alias("resolved"), F.count_if(answered & resolved).alias("both"))
+    has_target = F.col("priority").isin(list(targets))
+    kinds = ["answered", "resolved", "both"]
+    return weekly.select(
+        "week_start", "priority", "tickets",
+        *[F.when(has_target, F.col(k)).alias(f"{k}_in_time") for k in kinds],
+        *[F.when(has_target, safe_ratio(k, "tickets")).alias(f"{k}_share") for k in kinds])
+
+
+def account_health_score(movements: DataFrame, subscriptions: DataFrame, feature_usage: DataFrame,
+                         support_tickets: DataFrame, as_of: dt.date | str | None = None,
+                         weights: Sequence[float] = (1, 1, 1, 1)) -> DataFrame:
+    """One health score from 0 to 100 per account and month of ``mrr_movements``.
+
+    It is the weighted mean of four parts from 0 to 1: usage against the month
+    before, ticket load, satisfaction, and MRR against the month before.
+    ``weights`` are in that order; a month without satisfaction scores leaves
+    that part out.
+    """
+    day = as_of_literal(as_of)
+    used = (feature_usage.where(F.col("usage_date") <= day)
+            .groupBy("subscription_id", F.trunc("usage_date", "month").alias("month"))
+            .agg(F.coalesce(F.sum("usage_count"), F.lit(0).cast("long")).alias("n"))
+            .join(subscriptions.select("subscription_id", "account_id"), "subscription_id"))
+    # Each month's uses count for the month itself and, as earlier ones, for the next.
+    usage = (used.select("account_id", F.explode(F.array(
+        F.struct("month", F.col("n").alias("now"), F.lit(0).cast("long").alias("before")),
+        F.struct(F.add_months("month", 1).alias("month"), F.lit(0).cast("long").alias("now"),
+                 F.col("n").alias("before")))).alias("u"))
+        .groupBy("account_id", F.col("u.month").alias("month"))
+        .agg(F.sum("u.now").alias("now"), F.sum("u.before").alias("before")))
+    tickets = (support_tickets.where(F.col("submitted_at") <= day)
+               .groupBy("account_id", F.trunc("submitted_at", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("tickets"), F.avg("satisfaction_score").alias("csat")))
+
+    def limited(value: F.Column) -> F.Column:
+        return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)))
+
+    def share(part: str, other: str) -> F.Column:
+        return limited(F.coalesce(safe_ratio(part, F.col(part) + F.col(other)), F.lit(0.0)))
+
+    parts = {
+        "usage_part": share("now", "before"),
+        "ticket_part": 1 / (1 + F.coalesce("tickets", F.lit(0)).cast("double")),
+        "csat_part": limited((F.col("csat") - 1) / 4),
+        "mrr_part": share("closing_mrr", "opening_mrr"),
+    }
+    rows = (movements.join(usage, ["account_id", "month"], "left")
+            .join(tickets, ["account_id", "month"], "left")
+            .select("account_id", "month", *[value.alias(name) for name, value in parts.items()]))
+    total, weight = F.lit(0.0), F.lit(0.0)
+    for name, w in zip(parts, weights):
+        total += F.coalesce(F.col(name) * float(w), F.lit(0.0))
+        weight += F.when(F.col(name).isNotNull(), float(w)).otherwise(0.0)
+    return rows.withColumn("health_score", F.try_divide(total * 100, weight))

@@ -11,6 +11,7 @@ reported, never raised.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,14 @@ from revlake.functions import surrogate_key
 from revlake.plans.quality import checks
 from revlake.plans.warehouse import marts, staging
 from revlake.sources.raw import RawTables
-from revlake.sources.sinks import publish_views, read_table, store_tables, write_table
+from revlake.sources.sinks import (
+    publish_views,
+    read_table,
+    recover_table,
+    replace_table,
+    store_tables,
+    write_table,
+)
 
 MART_NAMES = [
     "account_dim", "subscription_dim", "revenue_fct", "feature_usage_fct",
@@ -75,3 +83,48 @@ def build_warehouse(spark: SparkSession, raw: RawTables, target_dir: str,
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# The models whose data tests each mart relies on, beside its own.
+RELIES_ON = {
+    "account_dim": ["accounts"],
+    "subscription_dim": ["subscriptions"],
+    "revenue_fct": ["accounts", "subscriptions", "account_subscriptions"],
+    "feature_usage_fct": ["subscriptions", "stg_feature_usage", "feature_dim",
+                          "subscription_feature_usage"],
+    "support_tickets_fct": ["accounts", "support_tickets", "account_support"],
+    "churn_events_fct": ["accounts", "churn_events", "account_churn"],
+    "account_activity_fct": ["accounts", "subscriptions", "stg_feature_usage", "support_tickets",
+                             "churn_events"],
+}
+
+
+def publish_tested(spark: SparkSession, raw: RawTables, target_dir: str,
+                   as_of: dt.date | str | None = None,
+                   warn_only: Collection[tuple[str, str, str]] = ()) -> DataFrame:
+    """Build and test the warehouse, then publish the marts whose tests pass.
+
+    New marts are built under ``candidates``. Those without a failed test among
+    the ones they rely on replace their version under ``published``; the others
+    leave it as it was. Tests in ``warn_only`` (model, column, check) are counted
+    as warnings and hold nothing back. A publication that was interrupted is
+    finished first, from its complete copy under ``accepted``.
+    """
+    for name in MART_NAMES:
+        recover_table(spark, f"{target_dir}/published/{name}", f"{target_dir}/accepted/{name}")
+    built = store_tables(spark, mart_frames(raw, as_of), f"{target_dir}/candidates")
+    others = {name: model for name, model in checks.warehouse_models(raw, as_of).items() if name not in built}
+    tested = store_tables(spark, checks.tested_columns(others), f"{target_dir}/tested")
+    report = read_table(spark, write_table(checks.data_quality_suite(tested | built, warn_only),
+                                           f"{target_dir}/data_quality_report"))
+    found = {r.model: r for r in report.groupBy("model").agg(
+        F.count_if(F.col("status") == "fail").alias("errors"),
+        F.count_if(F.col("status") == "warn").alias("warnings")).collect()}
+    rows = []
+    for name in MART_NAMES:
+        tests = [found[model] for model in [name, *RELIES_ON[name]]]
+        errors, warnings = sum(t.errors for t in tests), sum(t.warnings for t in tests)
+        if not errors:
+            replace_table(spark, built[name], f"{target_dir}/published/{name}", f"{target_dir}/accepted/{name}")
+        rows.append((name, built[name].count(), errors, warnings, not errors))
+    return spark.createDataFrame(rows, "mart string, row_count long, errors long, warnings long, published boolean")

@@ -21,6 +21,7 @@ KPIS = [
     "beta_usage_correlation", "usage_daily", "feature_usage_by_tier", "usage_spikes",
     "account_summary", "kpi_support_health", "support_tipping_point", "priority_share",
     "support_latency", "support_forecast", "account_health", "ticket_backlog_daily",
+    "subscription_engagement", "kpi_expansion_by_feature", "support_backlog_sla", "account_health_score",
 ]
 
 

@@ -5,8 +5,12 @@ those stand near a word for "you", and the rates of capitals, exclamation and qu
 marks, other punctuation and obfuscated words (letters with digits or signs inside).
 
 The lexicon is learned: words that are many times commoner in toxic training texts than
-in clean ones. Trees are fitted on one half of a bounded sample of labelled texts, and an
-isotonic curve on the other half turns their output into a probability.
+in clean ones, in so many distinct texts that chance hardly explains it. That doesn't depend
+on the share of a language in the corpus, so words of small languages enter it too.
+
+Trees are fitted on one half of a bounded sample of labelled texts, and an isotonic curve on
+the other half turns their output into a probability. The features of each half come from the
+lexicon of the other, as a text's own words would look like better signs than those of new texts.
 
 Null and empty texts have features of 0 and get a score like all others. If the labels
 don't hold both kinds of text, every score is 0. Repeated rows are scored alike; an empty
@@ -35,8 +39,10 @@ from revlake.llm.words import row_sums, word_column
 
 #: Labelled texts that the model is fitted on, about.
 TRAINING_ROWS = 20_000
-#: Lexicon entries: at most so many, so much commoner in toxic texts, in so many of them.
-LEXICON, LIFT, LEAST_TEXTS, LEAST_SHARE = 500, 6.0, 4, 0.05
+#: Lexicon entries: so much commoner in toxic texts, in so many of them at least.
+LIFT, LEAST_TEXTS = 6.0, 4
+#: Least log-likelihood ratio of a lexicon entry; chance exceeds it once in 10,000 words.
+SIGNIFICANT = 15.13
 #: Words between a lexicon word and a word for "you" that count as near.
 NEAR = 8
 TOXIC_FROM = 0.7
@@ -109,12 +115,17 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
                 seen = [np.bincount(word[k], minlength=len(words.dictionary)) for k in (toxic, ~toxic)]
                 yield pa.record_batch([words.dictionary.cast(pa.string()), *map(pa.array, seen)], names=["word", "toxic", "clean"])
 
-    sizes = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    toxic, clean = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    if not toxic or not clean:
+        return []
     found = (labelled.select("text", "toxic").mapInArrow(count, "word string, toxic long, clean long")
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    lift = F.col("toxic") / max(1, sizes[0]) / ((F.col("clean") + 1) / max(1, sizes[1]))
-    enough = max(LEAST_TEXTS, LEAST_SHARE * sizes[0])
-    return [r.word for r in found.where((F.col("toxic") >= enough) & (lift >= LIFT)).orderBy(F.desc("toxic"), "word").limit(LEXICON).collect()]
+    lift = F.col("toxic") / toxic / ((F.col("clean") + 1) / clean)
+    both = F.col("toxic") + F.col("clean")
+    part = lambda name, size: F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) * (toxic + clean) / (both * size))).otherwise(0.0)
+    likelihood = 2 * (part("toxic", toxic) + part("clean", clean))
+    chosen = (F.col("toxic") >= LEAST_TEXTS) & (lift >= LIFT) & (likelihood >= SIGNIFICANT)
+    return [r.word for r in found.where(chosen).select("word").orderBy("word").collect()]
 
 
 @dataclass
@@ -152,14 +163,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     chosen = stored(labels.sample(min(1.0, rows / max(1, labels.count())), seed=5), "training-labels")
     # At most about ``rows`` labels are left, so they fit every task.
     labelled = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "text", "toxic", (F.crc32(F.concat(F.lit("half"), F.col("doc_id").cast("string")).cast("binary")) % 2 == 0).alias("fit")), "training")
-    fit = labelled.where("fit")
-    # Copies of one text would make all its rare words look like signs of its label.
-    model = ToxicityModel(learn_lexicon(fit.withColumn("copy", smallest_shingle(F.col("text"))).dropDuplicates(["copy", "toxic"])))
-    if fit.select("toxic").distinct().count() < 2:
+        "text", "toxic", smallest_shingle(F.col("text")).alias("copy")), "training")
+    # Copies of one text would make all its rare words look like signs of its label, so they count once and share a half.
+    half = F.crc32(F.col("copy").cast("string").cast("binary")) % 2 == 0
+    distinct = stored(labelled.dropDuplicates(["copy", "toxic"]), "training-texts")
+    model = ToxicityModel(learn_lexicon(distinct))
+    if labelled.where(half).select("toxic").distinct().count() < 2:
         return model
-    scaled = stored(labelled.select(features_of(model.lexicon, F.col("text")).alias("values"), F.col("toxic").cast("double").alias("label"), "fit"),
-                    "training-features").withColumn("features", array_to_vector("values")).coalesce(4)
+    features = [labelled.where(own).select(features_of(learn_lexicon(distinct.where(~own)), F.col("text")).alias("values"),
+                                           F.col("toxic").cast("double").alias("label"), half.alias("fit")) for own in (half, ~half)]
+    scaled = stored(features[0].union(features[1]), "training-features").withColumn("features", array_to_vector("values")).coalesce(4)
     model.trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=3).fit(scaled.where("fit"))
     rest = model.trees.transform(scaled.where("NOT fit")).select(vector_to_array("probability")[1].alias("features"), "label")
     if rest.select("label").distinct().count() == 2:

@@ -15,7 +15,10 @@ that hold one; all others could match in no band.
 
 Everything is DataFrame functions. Null and empty texts carry no notice; a notice that
 occurs twice in a document gives one row; empty tables give no rows; further columns
-are ignored. Notices need five words at least.
+are ignored.
+
+Notices under five words are one shingle of their own length. Windows of that length are
+made where a text has the same words, so these notices are found when they stand there whole.
 """
 
 from __future__ import annotations
@@ -29,8 +32,9 @@ WORDS = 5
 BANDS = 64
 CONTAINED = 0.8
 
-#: Common license notices as their publishers word them, by SPDX identifier.
+#: Common license notices as their publishers word them, by SPDX identifier or reference.
 NOTICES = [
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at"),
@@ -51,6 +55,9 @@ NOTICES = [
             'documentation files (the "Software"), to deal in the Software without restriction'),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
+#: Licenses that files name by an SPDX tag.
+TAGGED = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "GPL-3.0", "MIT", "MPL-2.0"]
+NOTICES += [(license, f"SPDX-License-Identifier: {license}") for license in TAGGED]
 
 
 def once(value: Column) -> Column:
@@ -62,14 +69,25 @@ def once(value: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, value)
 
 
+def with_words(rows: DataFrame) -> DataFrame:
+    """Add ``words``, the words of a text in order."""
+    words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ")
+    return rows.withColumn("words", once(words))
+
+
+def shingle(first: Column, i: Column, width: int) -> Column:
+    """The hash of ``width`` words from ``first``, the word at ``i``."""
+    return F.xxhash64(first, *[F.get("words", i + k) for k in range(1, width)])
+
+
+def shingles_of(width: int) -> Column:
+    """The hashes of all runs of ``width`` words."""
+    return F.transform(F.slice("words", 1, F.greatest(F.size("words") - width + 1, F.lit(0))), lambda first, i: shingle(first, i, width))
+
+
 def with_shingles(rows: DataFrame) -> DataFrame:
     """Add ``shingles``, the hashes of a text's five-word shingles in order."""
-    words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ")
-    rows = rows.withColumn("words", once(words))
-    word = lambda i: F.get("words", i)
-    hashed = F.transform(F.slice("words", 1, F.greatest(F.size("words") - WORDS + 1, F.lit(0))),
-                         lambda first, i: F.xxhash64(first, *[word(i + k) for k in range(1, WORDS)]))
-    return rows.withColumn("shingles", once(hashed)).drop("words")
+    return with_words(rows).withColumn("shingles", once(shingles_of(WORDS))).drop("words")
 
 
 def min_hashes(shingles: Column) -> Column:
@@ -84,14 +102,18 @@ def scan_licenses(documents: DataFrame, notices: DataFrame) -> DataFrame:
     One row for each document and license: ``doc_id``, ``license``, ``containment`` (share
     of the notice's shingles) and ``first_word`` (where the first window with it begins).
     """
-    known = (with_shingles(notices.select("license", "text")).where(F.size("shingles") > 0)
-             .select("license", F.array_distinct("shingles").alias("notice"))
+    width = F.least(F.size("words"), F.lit(WORDS))
+    known = (with_words(notices.select("license", "text")).where(F.get("words", F.lit(0)) != "").withColumn("width", width)
+             .withColumn("shingles", F.coalesce(*[F.when(F.col("width") == n, shingles_of(n)) for n in range(1, WORDS + 1)]))
+             .select("license", "width", F.get("words", F.lit(0)).alias("first"), F.array_distinct("shingles").alias("notice"))
              .withColumn("span", F.pow(2, F.ceil(F.log2(F.size("notice")))).cast("int"))
              .withColumn("bands", min_hashes(F.col("notice"))))
     known = stored(known, "notices")
     # As many at most as there are notices and bands.
-    tell_tale = [r[0] for r in known.select(F.explode("bands.shingle")).distinct().collect()]
-    spans = sorted(r[0] for r in known.select("span").distinct().collect())
+    long = known.where(F.col("width") == WORDS)
+    tell_tale = [r[0] for r in long.select(F.explode("bands.shingle")).distinct().collect()]
+    spans = sorted(r[0] for r in long.select("span").distinct().collect())
+    short = known.where(F.col("width") < WORDS).select("width", "first", F.col("notice")[0].alias("shingle")).collect()
     if not spans:
         spans, tell_tale = [1], []
 
@@ -102,18 +124,28 @@ def scan_licenses(documents: DataFrame, notices: DataFrame) -> DataFrame:
         number = lambda at: F.sequence(F.greatest(F.lit(0), F.ceil((at - length + 1) / stride)).cast("int"),
                                        F.floor(at / stride).cast("int"))
         return F.transform(F.array_distinct(F.flatten(F.transform("hits", number))), lambda n: F.struct(
-            F.lit(span).alias("span"), (n * stride).alias("first_word"),
+            F.lit(WORDS).alias("width"), F.lit(span).alias("span"), (n * stride).alias("first_word"),
             F.slice("shingles", n * stride + 1, length).alias("window")))
 
+    def short_windows(width: int) -> Column:
+        """The places of all notices of so few words."""
+        firsts, whole = ({r[k] for r in short if r.width == width} for k in ("first", "shingle"))
+        found = lambda word, i: F.when(word.isin(firsts) & shingle(word, i, width).isin(whole), F.struct(
+            F.lit(width).alias("width"), F.lit(1).alias("span"), i.alias("first_word"), F.array(shingle(word, i, width)).alias("window")))
+        return F.filter(F.transform("words", found), lambda x: x.isNotNull())
+
+    no_windows = F.array().cast("array<struct<width:int,span:int,first_word:int,window:array<bigint>>>")
+    brief = F.concat(no_windows, *map(short_windows, sorted({r.width for r in short})))
     hits = F.filter(F.transform("shingles", lambda x, i: F.when(x.isin(tell_tale), i)), lambda i: i.isNotNull())
-    near = (with_shingles(documents.select("doc_id", "text")).select("doc_id", "shingles", once(hits).alias("hits"))
-            .where(F.size("hits") > 0)
-            .select("doc_id", once(F.concat(*map(windows, spans))).alias("w"))
+    near = (with_words(documents.select("doc_id", "text")).withColumn("shingles", once(shingles_of(WORDS)))
+            .select("doc_id", "shingles", once(hits).alias("hits"), once(brief).alias("brief"))
+            .where((F.size("hits") > 0) | (F.size("brief") > 0))
+            .select("doc_id", once(F.concat("brief", *map(windows, spans))).alias("w"))
             .select("doc_id", F.explode("w").alias("w")).select("doc_id", "w.*"))
     banded = near.select("*", once(min_hashes(F.col("window"))["hash"]).alias("hashes")).select(
-        "doc_id", "span", "first_word", "window", F.posexplode("hashes").alias("band", "hash"))
-    of_notice = known.select("license", "notice", "span", F.posexplode("bands.hash").alias("band", "hash"))
-    matched = banded.join(of_notice, ["span", "band", "hash"]).withColumn(
+        "doc_id", "width", "span", "first_word", "window", F.posexplode("hashes").alias("band", "hash"))
+    of_notice = known.select("license", "notice", "width", "span", F.posexplode("bands.hash").alias("band", "hash"))
+    matched = banded.join(of_notice, ["width", "span", "band", "hash"]).withColumn(
         "containment", F.size(F.array_intersect("window", "notice")) / F.size("notice"))
     return (matched.where(F.col("containment") >= CONTAINED).groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))

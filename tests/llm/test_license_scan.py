@@ -34,6 +34,13 @@ def test_notices(spark):
     assert all(0.8 <= r.containment <= 1 for r in found)
 
 
+def test_notices_under_five_words(spark):
+    rows = [(1, "Some text. All rights reserved."), (2, "// SPDX-License-Identifier: MIT"), (3, "all rights are reserved"), (4, "All rights")]
+    notices = spark.createDataFrame(NOTICES, "license string, text string")
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {(r.doc_id, r.license, r.first_word) for r in found} == {(1, "LicenseRef-All-Rights-Reserved", 2), (2, "MIT", 0)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, license string, text string")
     notices = spark.createDataFrame(NOTICES, "license string, text string")

@@ -41,6 +41,21 @@ def test_notices_under_five_words(spark):
     assert {(r.doc_id, r.license, r.first_word) for r in found} == {(1, "LicenseRef-All-Rights-Reserved", 2), (2, "MIT", 0)}
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    texts = {gnu.format("General", 2): {"GPL-2.0"}, gnu.format("General", 3): {"GPL-3.0"}, gnu.format("Affero General", 3): {"AGPL-3.0"},
+             gnu.format("Lesser General", 3): {"LGPL-3.0"}, gnu.format("Lesser General", "2.1"): {"LGPL-2.1"},
+             "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"}, bsd: {"BSD-2-Clause or BSD-3-Clause"},
+             gnu.format("General", 2) + " " + gnu.format("Affero General", 3): {"GPL-2.0", "AGPL-3.0"},
+             "SPDX-License-Identifier: MIT-0": {"MIT-0"}, "All rights reserved. " + bsd: {"LicenseRef-All-Rights-Reserved", "BSD-2-Clause or BSD-3-Clause"}}
+    rows = spark.createDataFrame([(k, f"some words before {text} and after") for k, text in enumerate(texts)], "doc_id long, text string")
+    found = scan_licenses(rows, spark.createDataFrame(NOTICES, "license string, text string")).collect()
+    assert [{r.license for r in found if r.doc_id == k} for k in range(len(texts))] == list(texts.values())
+    assert {r.first_word for r in found if r.doc_id < 7} == {3}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, license string, text string")
     notices = spark.createDataFrame(NOTICES, "license string, text string")

@@ -13,6 +13,9 @@ and deficits carry across tasks without any task waiting for another: documents
 are encoded once, positions come from per-task totals, and the pieces are cut
 where the documents' ids lie.
 
+Sources without a queue of their own share one. Its documents are ordered by how far into
+their source they stand, so each stretch of the queue holds all these sources in proportion.
+
 No id is dropped or repeated. The tokens left after the last full sequence go into
 sequences whose lengths are powers of two, so nothing is ever padded. Null texts
 count as empty and yield one end id; null sources share one queue; repeated rows
@@ -35,8 +38,10 @@ from revlake.llm.encoding import tokenizer_text, worker_encoder
 from revlake.llm.storage import stored
 
 SEQUENCE_LENGTH = 4096
-#: Sources with a queue of their own, largest first; all others share one more.
+#: Sources with a queue of their own, largest first, besides those named in a mixture; all others share one more.
 OWN_QUEUES = 255
+#: Stretches of the shared queue, each about a sequence long, whose places one task adds up.
+STRETCHES = 1024
 #: Documents whose pieces are returned at once.
 ROWS = 1000
 
@@ -129,6 +134,26 @@ def encode_queues(documents: DataFrame, tokenizer: str, end_id: int) -> DataFram
         encode, "doc_id long, source string, task long, task_start long, doc_tokens long, ids binary")
 
 
+def shared_places(encoded: DataFrame, parts: DataFrame, size: int, length: int) -> DataFrame:
+    """Places in the shared queue for its ``parts`` (source, task, base, source_size), as ``places`` (first, base).
+
+    A document stands at its ``task_start`` plus the base of the last place whose ``first`` isn't after that.
+    """
+    stretches = -(-size // length)
+    # Sources begin at different points, or those with one document would all meet in the middle.
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    reached = (F.col("base") + F.col("task_start") + shift * F.col("doc_tokens")) / F.col("source_size")
+    groups = stored(encoded.select("source", "task", "task_start", "doc_tokens").join(parts, ["source", "task"])
+                    .withColumn("stretch", F.least(F.floor(reached * stretches), F.lit(stretches - 1)))
+                    .groupBy("source", "task", "stretch").agg(F.min("task_start").alias("first"), F.sum("doc_tokens").alias("size"))
+                    .withColumn("block", F.floor(F.col("stretch") / STRETCHES)), "shared-stretches")
+    before = lambda window: F.coalesce(F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = groups.groupBy("block").agg(F.sum("size").alias("size")).select("block", before(Window.orderBy("block")).alias("block_base"))
+    within = groups.withColumn("within", before(Window.partitionBy("block").orderBy("stretch", "source", "task")))
+    return (within.join(blocks, "block").withColumn("base", F.col("block_base") + F.col("within") - F.col("first"))
+            .groupBy("source", "task").agg(F.collect_list(F.struct("first", "base")).alias("places")))
+
+
 def pack_documents(documents: DataFrame, mixture: dict[str, float] | None = None, tokenizer_path: str | None = None,
                    length: int = SEQUENCE_LENGTH, end_id: int = 2) -> DataFrame:
     """Pack ``documents`` (doc_id, source, text) into sequences, one row per piece.
@@ -142,10 +167,12 @@ def pack_documents(documents: DataFrame, mixture: dict[str, float] | None = None
     spark = documents.sparkSession
     encoded = stored(encode_queues(documents, tokenizer_text(tokenizer_path, "word_bpe_49k.json"), end_id), "encoded")
     parts = encoded.groupBy("source", "task").agg(F.sum("doc_tokens").alias("size"))
-    largest = (parts.groupBy("source").agg(F.sum("size").alias("size"))
-               .orderBy(F.desc("size"), "source").limit(OWN_QUEUES).collect())
+    by_source = parts.groupBy("source").agg(F.sum("size").alias("size"))
+    largest = by_source.orderBy(F.desc("size"), "source").limit(OWN_QUEUES).collect()
+    if small := set(mixture or {}) - {r.source for r in largest}:
+        largest += by_source.where(F.col("source").isin(small)).orderBy("source").collect()
     total = parts.agg(F.sum("size")).first()[0] or 0
-    # One queue for each of the largest sources, the last for all others.
+    # One queue for each of the largest sources and those of the mixture, the last for all others.
     sizes = [r.size for r in largest]
     shares = [(mixture or {}).get(r.source, r.size / total) for r in largest]
     if shares and min(shares) <= 0:
@@ -154,10 +181,19 @@ def pack_documents(documents: DataFrame, mixture: dict[str, float] | None = None
     rounds = Rounds(sizes + [rest] * bool(rest), shares + [rest / total] * bool(rest), length) if total else None
     queues = spark.createDataFrame([(r.source, k) for k, r in enumerate(largest)], "source string, queue long")
     parts = parts.join(F.broadcast(queues), "source", "left").fillna(len(largest), ["queue"])
-    earlier = Window.partitionBy("queue").orderBy("source", "task").rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("source")
+    earlier = own.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("source", "task", "queue", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"),
+                         F.sum("size").over(own).alias("source_size"))
+    places = parts.where(F.col("queue") < len(largest)).select(
+        "source", "task", "queue", F.array(F.struct(F.lit(0).cast("long").alias("first"), "base")).alias("places"))
+    if rest:
+        shared = parts.where(F.col("queue") == len(largest)).drop("queue")
+        places = places.union(shared_places(encoded, shared, rest, length).select(
+            "source", "task", F.lit(len(largest)).cast("long"), "places"))
     # Stored, so that Spark knows its size before it plans the join with the ids.
-    parts = stored(parts.select("source", "task", "queue", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base")),
-                   "queue-positions")
+    places = stored(places, "queue-positions")
+    place = F.array_max(F.filter("places", lambda x: x["first"] <= F.col("task_start")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -173,8 +209,8 @@ def pack_documents(documents: DataFrame, mixture: dict[str, float] | None = None
                      pa.array(found["offset"]), pa.array(own, pa.binary())],
                     names=["doc_id", "source", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    return (encoded.join(parts, ["source", "task"])
-            .select("doc_id", "source", "queue", (F.col("base") + F.col("task_start")).alias("low"), "doc_tokens", "ids")
+    return (encoded.join(places, ["source", "task"])
+            .select("doc_id", "source", "queue", (place["base"] + F.col("task_start")).alias("low"), "doc_tokens", "ids")
             .mapInArrow(cut, "doc_id long, source string, start long, length long, doc_tokens long, "
                              "sequence_id long, offset long, ids binary"))
 

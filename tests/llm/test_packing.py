@@ -73,5 +73,21 @@ def test_more_sources_than_queues(spark, monkeypatch):
     assert sum(p["length"] for p in pieces) == sum(k + 2 for k in range(60))
 
 
+def test_sources_of_the_shared_queue_are_interleaved(spark, monkeypatch):
+    monkeypatch.setattr("revlake.llm.packing.OWN_QUEUES", 1)
+    monkeypatch.setattr("revlake.llm.packing.STRETCHES", 4)
+    rows = [(k, f"s{k % 10}", "word " * 15) for k in range(600)] + [(1000 + k, "large", "word " * 15) for k in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4)
+    pieces = [r.asDict() for r in pack_documents(frame, {"s3": 0.5}, length=256).collect()]
+    sizes = check_sequences(pieces, 256)
+    assert sum(p["length"] for p in pieces) == 800 * 16
+    share = lambda source, low, high: sum(p["length"] for p in pieces if p["source"] == source and low <= p["sequence_id"] < high)
+    # s3 has a share of 0.5 beside 0.25 and 0.675 of the others.
+    assert share("s3", 0, 4) == pytest.approx(1024 * 0.5 / 1.425, abs=8)
+    half = len(sizes) // 2
+    for k in set(range(10)) - {3}:
+        assert 0.25 < share(f"s{k}", 0, half) / 960 < 0.65
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, source string, text string")).count() == 0

@@ -7,7 +7,8 @@ with a single bucket and doubles while a bucket holds more than its capacity, so
 buckets stay small however the keys fall, and only crowded ranges get deeper. A
 bucket is a folder of Parquet files and covers one range of hash values.
 
-Copies are found by grouping on hash and text, before the index is written: texts that differ and yet share a hash form a chain of separate entries, told
+Copies are found by grouping on hash and text, before the index is written:
+texts that differ and yet share a hash form a chain of separate entries, told
 apart by their SHA-256 digest. Copies collapse on the map side first, so a text
 that makes up a third of the table moves once per task. To mark the rows, the
 commonest texts, at most ``HEAVY`` by count, are joined without a shuffle and all

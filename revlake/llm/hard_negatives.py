@@ -13,7 +13,7 @@ positive's. Both searches are exact and prune by length and by coordinate:
    scored in full. The scores found raise the least score for the next bucket.
 
 Components are turned into integers, floor(256 * x), so scores are exact; they must fit 64
-bits. Ties go to the smaller ``vec_id``, which has to be unique. Rows whose label or vector is
+bits. Ties go to the smaller ``vec_id``, which has to be unique. Rows whose id, label or vector is
 null, or whose vector is empty or holds a null or non-finite component, take no part; vectors
 of different length don't meet. An anchor without positives, or a positive without negatives,
 gives no rows, as does an empty table; further columns are ignored.
@@ -173,7 +173,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score`` and ``negative_score``.
     """
     rows = (vectors.select("vec_id", "label", scaled(F.col("embedding")).alias("vector"), is_anchor.alias("asks"))
-            .where("label IS NOT NULL AND vector IS NOT NULL")
+            .where("vec_id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
             .withColumns({"size": F.size("vector"),
                           "length": F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))}))
     blocks = -(-vectors.count() // ROWS) or 1

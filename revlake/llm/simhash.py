@@ -17,8 +17,9 @@ fingerprints differ in at most ``differing`` bits. The join is exact:
 Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer
 than three words has its whole sequence as one shingle. Texts that are null, empty or
 without words have fingerprint zero and link like any other. Texts are read whole, however
-long. Repeated rows and repeated ``doc_id`` values each give a row; an empty table gives
-none; further columns are ignored.
+long. Repeated rows and repeated ``doc_id`` values each give a row; a row without ``doc_id``
+gets the group of its fingerprint but links no others; an empty table gives no rows; further
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from revlake.llm.storage import stored
 WORDS, SEED = 3, 42
 #: Shingles whose bits are counted at once.
 HASHES = 100_000
-#: Codes that may meet in one group (more than its last few free bits can tell apart), and codes that a task indexes at once, about.
+#: Codes that may meet in one group, and that a task indexes at once, about.
 LARGEST, BLOCK = 16_000, 100_000
 #: Children of a node in the tree of shared bits.
 FAN = 16
@@ -209,7 +210,7 @@ def fingerprint_groups(documents: DataFrame, differing: int = 3) -> DataFrame:
     """
     prints = stored(documents.select("doc_id", fingerprint(F.col("text")).alias("code")), "fingerprints")
     codes = stored(prints.groupBy("code").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("size")), "codes")
-    found = components(code_links(codes.select("code", "id"), differing))
+    found = components(code_links(codes.where("id IS NOT NULL").select("code", "id"), differing))
     codes = (codes.join(found, codes.id == found.node, "left")
              .select("code", "size", F.coalesce("component", "id").alias("component_id")))
     rows = max(prints.count(), 2 * HEAVY)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.llm.encoding import TextEncoder, gather, tokenizer_text
+from revlake.llm.workers import held
 
 SHORT = 200
 NO_RANK = 1 << 60
@@ -122,9 +123,8 @@ class BytePairs:
             return pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.large_string())
 
 
-@functools.lru_cache(maxsize=2)
-def worker_codec(tokenizer_json: str) -> tuple[TextEncoder, BytePairs]:
-    """This worker's encoder and vocabulary, kept from task to task."""
+def codec(tokenizer_json: str) -> tuple[TextEncoder, BytePairs]:
+    """An encoder and its vocabulary."""
     from tokenizers import Tokenizer
 
     pairs = BytePairs(tokenizer_json)
@@ -154,7 +154,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str | None = None, de
     tokenizer = tokenizer_text(tokenizer_path, "byte_bpe_50k.json")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pairs = worker_codec(tokenizer)
+        encoder, pairs = held(codec, tokenizer)
         for whole in batches:
             for batch in (whole.slice(k, DECODED_ROWS * 8) for k in range(0, len(whole), DECODED_ROWS * 8)):
                 ids, counts = encoder.encode(batch.column(1))
@@ -178,7 +178,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     tokenizer = tokenizer_text(tokenizer_path, "byte_bpe_50k.json")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = worker_codec(tokenizer)[1]
+        pairs = held(codec, tokenizer)[1]
         for whole in batches:
             for batch in (whole.slice(k, DECODED_ROWS) for k in range(0, len(whole), DECODED_ROWS)):
                 rows = [x or b"" for x in batch.column(1).to_pylist()]

@@ -9,7 +9,6 @@ Texts outside that module's scope go to the library whole.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 from collections.abc import Callable, Iterator
@@ -19,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from revlake.llm import pretokens
+from revlake.llm.workers import held
 
 #: Bytes of text that are cut at once: small enough for a core's cache.
 CUT_BYTES = 300_000
@@ -176,7 +176,6 @@ def pretoken_column(raw: np.ndarray, bounds: np.ndarray, spaced: bool) -> tuple[
     return words, np.diff(np.searchsorted(starts, bounds))
 
 
-@functools.lru_cache(maxsize=2)
 def worker_encoder(tokenizer_json: str) -> TextEncoder:
     """This worker's encoder, kept from task to task."""
-    return TextEncoder(tokenizer_json)
+    return held(TextEncoder, tokenizer_json)

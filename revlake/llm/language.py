@@ -5,8 +5,8 @@ unknown word falls back to its longest n-grams that are known in any language, f
 ``LONGEST`` characters down to one. A text gets the language with the highest sum; its
 score is that language's share of the probability.
 
-The model is fitted on a bounded sample of labelled texts and keeps a bounded number of
-words and n-grams for each language.
+The model is fitted on a bounded sample of labelled texts and keeps all their words and
+n-grams, as hashes. Texts are read whole, however long.
 
 Texts that are null or hold no letter get ``und`` with score 0. So do all texts when no
 training text has a language. Ties go to the language that comes first in the alphabet.
@@ -16,7 +16,6 @@ by ``detect_languages`` and kept by ``drop_unknown_languages``.
 
 from __future__ import annotations
 
-import functools
 import pickle
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -24,15 +23,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlake.llm.workers import held
 from revlake.llm.words import WordValues, row_sums, word_column
 
 #: Labelled texts that the model is fitted on, about.
 TRAINING_ROWS = 10_000
-#: Words, and n-grams of each length, that the model keeps for a language.
-WORDS, NGRAMS = 20_000, 5_000
+#: Longest n-gram.
 LONGEST = 4
 UNKNOWN = "und"
 #: Texts that are looked at together.
@@ -49,6 +49,11 @@ def ngrams(word: str, n: int) -> list[str]:
     return [word[k:k + n] for k in range(len(word) - n + 1)]
 
 
+def term_key(size: int, term: str) -> int:
+    """A hash that stands for a word (size 0) or an n-gram."""
+    return xxhash.xxh64_intdigest(f"{size}{term}") - (1 << 63)
+
+
 def fit_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> bytes:
     """Fit a model on about ``rows`` of the texts (text, lang), as bytes for ``detect_languages``."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
@@ -67,40 +72,38 @@ def fit_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> bytes:
                 for size in range(1, LONGEST + 1):
                     for gram in ngrams(word, size):
                         own[size, gram] += n
-            yield pa.record_batch([pa.array([lang] * len(own)), pa.array([k for k, _ in own]), pa.array([t for _, t in own]),
-                                   pa.array(own.values(), pa.int64())], names=["lang", "size", "term", "n"])
-
-    terms = (labelled.sample(share, seed=11).mapInArrow(count, "lang string, size long, term string, n long")
-             .groupBy("lang", "size", "term").agg(F.sum("n").alias("n")))
-    common = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "term")
-    kept = (terms.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "size")))
-            .withColumn("place", F.row_number().over(common))
-            .where(F.col("place") <= F.when(F.col("size") == 0, WORDS).otherwise(NGRAMS)).collect())
-    langs = sorted({r.lang for r in kept})
-    totals = np.ones((LONGEST + 1, len(langs)))
-    for r in kept:
-        totals[r["size"], langs.index(r.lang)] = r.total
-    counts: dict[tuple[int, str], np.ndarray] = {}
-    for r in kept:
-        counts.setdefault((r["size"], r.term), np.full(len(langs), 0.5))[langs.index(r.lang)] += r.n
-    logs = {key: np.log(n / totals[key[0]]).astype(np.float32) for key, n in counts.items()}
-    return pickle.dumps((langs, logs))
-
-
-@functools.lru_cache(maxsize=1)
-def _worker_model(model: bytes) -> tuple[list[str], WordValues]:
-    langs, logs = pickle.loads(model)
+            yield pa.record_batch([pa.array([lang] * len(own)), pa.array([size for size, _ in own], pa.int64()),
+                                   pa.array([term_key(*term) for term in own], pa.int64()), pa.array(own.values(), pa.int64())],
+                                  names=["lang", "size", "term", "n"])
+
+    # What the bounded sample holds fits the driver.
+    terms = (labelled.sample(share, seed=11).mapInArrow(count, "lang string, size long, term long, n long")
+             .groupBy("lang", "size", "term").agg(F.sum("n").alias("n")).toArrow())
+    langs = sorted(terms["lang"].unique().to_pylist())
+    lang = pc.index_in(terms["lang"], value_set=pa.array(langs, pa.string())).to_numpy()
+    size, n = terms["size"].to_numpy(), terms["n"].to_numpy()
+    keys, first, row = np.unique(terms["term"].to_numpy(), return_index=True, return_inverse=True)
+    counts, totals = np.full((len(keys), len(langs)), 0.5), np.ones((LONGEST + 1, len(langs)))
+    np.add.at(counts, (row, lang), n)
+    np.add.at(totals, (size, lang), n)
+    return pickle.dumps((langs, keys, np.log(counts / totals[size[first]]).astype(np.float32)))
+
+
+def _model(model: bytes) -> tuple[list[str], WordValues]:
+    langs, keys, logs = pickle.loads(model)
 
     def score(words: list[str]) -> np.ndarray:
-        found = np.zeros((len(words), len(langs)), np.float32)
-        for row, word in enumerate(words):
-            if (own := logs.get((0, word))) is not None:
-                found[row] = own
-                continue
-            for size in range(min(LONGEST, len(word) + 2), 0, -1):
-                if known := [own for gram in ngrams(word, size) if (own := logs.get((size, gram))) is not None]:
-                    found[row] = sum(known) / len(known)
-                    break
+        found, left = np.zeros((len(words), len(langs)), np.float32), np.arange(len(words))
+        for size in (0, *range(LONGEST, 0, -1)):
+            terms = [ngrams(words[k], size) if size else [words[k]] for k in left]
+            row = np.repeat(np.arange(len(left)), [len(x) for x in terms])
+            own = np.array([term_key(size, term) for x in terms for term in x], np.int64)
+            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            row, at = row[keys[at] == own], at[keys[at] == own]
+            n, sums = np.bincount(row, minlength=len(left)), np.zeros((len(left), len(langs)))
+            np.add.at(sums, row, logs[at])
+            found[left[n > 0]] = sums[n > 0] / n[n > 0, None]
+            left = left[n == 0]
         return found
 
     return langs, WordValues(score, len(langs))
@@ -110,7 +113,7 @@ def language_of(model: bytes, text: Column) -> Column:
     """The language of a text as struct (lang_pred, score)."""
 
     def detect(texts: pa.Array) -> pa.Array:
-        langs, values = _worker_model(model)
+        langs, values = held(_model, model)
         names, scores = [], []
         for part in (texts.slice(k, ROWS) for k in range(0, len(texts), ROWS)):
             words, counts = word_column(part)

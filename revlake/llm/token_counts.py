@@ -16,7 +16,6 @@ for itself; an empty table gives no rows; further columns are ignored.
 
 from __future__ import annotations
 
-import functools
 import json
 from collections.abc import Iterator
 
@@ -28,8 +27,8 @@ from pyspark.sql import functions as F
 
 from revlake.llm import pretokens
 from revlake.llm.byte_pairs import byte_of_char
-from revlake.llm.encoding import (LOOKUP_BYTES, REMEMBERED, TextEncoder, pretoken_column, row_blocks,
-                                  tokenizer_text, worker_encoder)
+from revlake.llm.encoding import LOOKUP_BYTES, REMEMBERED, TextEncoder, pretoken_column, row_blocks, tokenizer_text
+from revlake.llm.workers import held
 
 
 def frequent_lengths(tokenizer_json: str) -> tuple[bytes, np.ndarray]:
@@ -59,7 +58,7 @@ class TokenCounter:
     """Counts tokens by the two tiers; texts outside their scope are encoded whole."""
 
     def __init__(self, tokenizer_json: str, words: bytes, lengths: np.ndarray, limit: int = REMEMBERED):
-        self.encoder, self.limit = worker_encoder(tokenizer_json), limit
+        self.encoder, self.limit = TextEncoder(tokenizer_json), limit
         self.frequent = pa.ipc.open_stream(words).read_next_batch().column(0)
         self.frequent_lengths = lengths
         self.met, self.met_lengths = pa.array([], pa.large_binary()), np.empty(0, np.int32)
@@ -104,8 +103,7 @@ class TokenCounter:
         return np.diff(bounds), counts
 
 
-@functools.lru_cache(maxsize=2)
-def _worker_counter(tokenizer_json: str, words: bytes, lengths: bytes) -> TokenCounter:
+def _counter(tokenizer_json: str, words: bytes, lengths: bytes) -> TokenCounter:
     return TokenCounter(tokenizer_json, words, np.frombuffer(lengths, np.uint8))
 
 
@@ -116,7 +114,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, words, lengths.tobytes()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _worker_counter(*shared.value)
+        counter = held(_counter, *shared.value)
         for batch in batches:
             sizes, tokens = counter.count(batch.column(1))
             yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(tokens)],

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from revlake.llm import pretokens
 from revlake.llm.encoding import CUT_BYTES, REMEMBERED, row_blocks
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: A word: letters, with the marks that stand on them.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def word_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All runs of letters in order, in lower case, dictionary-encoded, and how many each text has."""
+    """All words in order, in lower case, dictionary-encoded, and how many each text has."""
     raw, bounds = pretokens.text_bytes(texts.fill_null(""))
     simple = pretokens.simple_rows(raw, bounds)
     parts, counts = [], np.zeros(len(texts), np.int64)
@@ -31,12 +32,13 @@ def word_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
                 both = pa.Array.from_buffers(pa.large_binary(), 2 * len(start), [None, pa.py_buffer(offsets), pa.py_buffer(part)])
                 parts.append(both.take(pa.array(np.arange(0, 2 * len(start), 2))).cast(pa.large_string()))
         else:
-            rows = [LETTERS.findall(part[x:y].tobytes().decode()) for x, y in zip(own, own[1:])]
+            rows = [WORD.findall(part[x:y].tobytes().decode()) for x, y in zip(own, own[1:])]
             counts[a:b] = [len(r) for r in rows]
             parts.append(pa.array([w for r in rows for w in r], pa.large_string()))
     words = pa.concat_arrays(parts) if parts else pa.array([], pa.large_string())
     words = words.dictionary_encode()
-    return pa.DictionaryArray.from_arrays(words.indices, pc.utf8_lower(words.dictionary)), counts
+    lower = pc.utf8_lower(words.dictionary).dictionary_encode()  # spellings of one word become one
+    return pa.DictionaryArray.from_arrays(lower.indices.take(words.indices), lower.dictionary), counts
 
 
 def row_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:

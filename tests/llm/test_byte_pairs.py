@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from revlake.llm.byte_pairs import BytePairs, decode_documents, encode_documents, worker_codec
+from revlake.llm.byte_pairs import BytePairs, decode_documents, encode_documents, codec
 from revlake.llm.encoding import tokenizer_text
 from revlake.llm.token_counts import count_tokens
 from tests.llm.test_encoding import ODD
@@ -29,7 +29,7 @@ def random_texts(n: int) -> list[str]:
 
 
 def test_same_ids_and_texts_as_the_library(library):
-    encoder, pairs = worker_codec(tokenizer_text(None, NAME))
+    encoder, pairs = codec(tokenizer_text(None, NAME))
     texts = [x or "" for x in ODD] + random_texts(3000)
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
     decoded = pairs.decode(ids, counts).to_pylist()
@@ -51,12 +51,12 @@ def test_both_ways_of_merging_agree():
 
 def test_very_long_word(library):
     text = "ab" * 40_000
-    encoder, _ = worker_codec(tokenizer_text(None, NAME))
+    encoder, _ = codec(tokenizer_text(None, NAME))
     assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
 
 
 def test_broken_characters_are_replaced(library):
-    pairs = worker_codec(tokenizer_text(None, NAME))[1]
+    pairs = codec(tokenizer_text(None, NAME))[1]
     ids = library.encode("🙂 日").ids[:-1]
     assert pairs.decode(np.array(ids), np.array([len(ids)])).to_pylist() == [library.decode(ids)]
 

@@ -24,11 +24,11 @@ def model(spark):
 
 
 def test_words_first_then_ngrams_and_odd_rows(spark, model):
-    texts = {1: "THE garden", 2: "gärten häuser und", 3: "κήποι", 4: None, 5: "", 6: "12 $$ 🙂", 7: "das " * 30_000, 8: "the🙂", 9: "хорошо"}
+    texts = {1: "THE garden", 2: "gärten häuser und", 3: "κήποι", 4: None, 5: "", 6: "12 $$ 🙂", 7: "das " * 30_000, 8: "the🙂", 9: "хорошо", 10: "½ ² ① Ⅳ"}
     frame = spark.createDataFrame([(k, t, "??", 1) for k, t in texts.items()], "doc_id long, text string, lang string, score int")
     found = {r.doc_id: r.lang_pred for r in detect_languages(frame, model).collect()}
     assert found.pop(9) in {"de", "el", "en"}
-    assert found == {1: "en", 2: "de", 3: "el", 4: "und", 5: "und", 6: "und", 7: "de", 8: "en"}
+    assert found == {1: "en", 2: "de", 3: "el", 4: "und", 5: "und", 6: "und", 7: "de", 8: "en", 10: "und"}
     kept = drop_unknown_languages(frame, model)
     assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == {1, 2, 3, 7, 8, 9}
 

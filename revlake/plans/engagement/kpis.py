@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.functions import count_when, safe_ratio
+from revlake.operators.sequence import magnitude, running_sums
 from revlake.plans.revenue.kpis import counted
 from revlake.plans.warehouse.marts import as_of_literal
 
@@ -98,39 +99,85 @@ def bucket_labels(edges: Sequence[int]) -> list[tuple[int | None, int | None, st
     return out
 
 
-def activation_threshold(accounts: DataFrame, subscriptions: DataFrame,
-                         feature_usage: DataFrame, churn_events: DataFrame,
-                         edges: Sequence[int] = DEFAULT_EDGES,
-                         measure: str = "usage_count") -> DataFrame:
-    """Churn rate by usage volume in an account's first 30 days.
-
-    ``measure`` is the usage column summed up: ``usage_count`` or
-    ``usage_duration_secs``; ``edges`` are in its unit.
-    """
+def early_usage(accounts: DataFrame, subscriptions: DataFrame, feature_usage: DataFrame,
+                churn_events: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each account's usage in its first 30 days, as sums of ``measures``, and whether it churned."""
     per_day = (feature_usage.where(F.col("usage_date").isNotNull())
                .groupBy("subscription_id", "usage_date")
-               .agg(F.sum(F.coalesce(F.col(measure), F.lit(0).cast("long"))).alias("_u")))
+               .agg(*[F.sum(F.coalesce(F.col(m), F.lit(0).cast("long"))).alias(m) for m in measures]))
     acc = accounts.where(F.col("signup_date").isNotNull()).select("account_id", "signup_date")
     early = (per_day.join(_sub_accounts(subscriptions), "subscription_id", "inner")
              .join(acc, "account_id", "inner")
              .where((F.col("usage_date") >= F.col("signup_date"))
                     & (F.col("usage_date") <= F.date_add("signup_date", 29)))
-             .groupBy("account_id").agg(F.sum("_u").alias("_early")))
+             .groupBy("account_id").agg(*[F.sum(m).alias(m) for m in measures]))
     churned = (churn_events.where(F.col("is_reactivation") == F.lit(False))
                .select("account_id").distinct().withColumn("_churned", F.lit(True)))
-    j = acc.join(early, "account_id", "left").join(churned, "account_id", "left")
-    uses = F.coalesce(F.col("_early"), F.lit(0).cast("long"))
-    label = None
+    return acc.join(early, "account_id", "left").join(churned, "account_id", "left").select(
+        "account_id", *[F.coalesce(F.col(m), F.lit(0).cast("long")).alias(m) for m in measures],
+        F.coalesce(F.col("_churned"), F.lit(False)).alias("churned"))
+
+
+def activation_threshold(accounts: DataFrame, subscriptions: DataFrame,
+                         feature_usage: DataFrame, churn_events: DataFrame,
+                         edges: Sequence[int] = DEFAULT_EDGES,
+                         measure: str = "usage_count") -> DataFrame:
+    """Churn rate by usage volume in an account's first 30 days.
+
+    ``measure`` is the usage column summed up: ``usage_count`` or
+    ``usage_duration_secs``; ``edges`` are in its unit.
+    """
+    uses, label = F.col(measure), None
     for lo, hi, name in bucket_labels(edges):
         cond = uses < hi if lo is None else (uses >= lo if hi is None else
                                               (uses >= lo) & (uses < hi))
         label = F.when(cond, name) if label is None else label.when(cond, name)
-    g = j.groupBy(label.alias("usage_bucket")).agg(
-        F.count(F.lit(1)).alias("accounts"),
-        F.count_if(F.coalesce(F.col("_churned"), F.lit(False))).alias("churned_accounts"))
+    g = early_usage(accounts, subscriptions, feature_usage, churn_events, [measure]).groupBy(
+        label.alias("usage_bucket")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if("churned").alias("churned_accounts"))
     return g.withColumn("churn_rate", safe_ratio("churned_accounts", "accounts"))
 
 
+ACTIVATION_MEASURES = ["usage_count", "usage_duration_secs"]
+
+
+def activation_search(accounts: DataFrame, subscriptions: DataFrame, feature_usage: DataFrame,
+                      churn_events: DataFrame) -> DataFrame:
+    """The early usage that best tells accounts that stay from those that churn (see ``best_splits``)."""
+    early = early_usage(accounts, subscriptions, feature_usage, churn_events, ACTIVATION_MEASURES)
+    return best_splits(early, ACTIVATION_MEASURES)
+
+
+def best_splits(early: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """For each of ``measures``, the threshold that separates churned accounts best.
+
+    Every value that occurs is tried as threshold. Among those below which the
+    churn rate is higher, the one that explains most of the variance of churn
+    wins, then the lower one; without any, the row is NULL. Accounts are
+    first counted per value, and running totals over the values give both
+    sides of every split.
+    """
+    value = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("threshold"))
+                                for m in measures]))
+    counts = (early.select(value.alias("v"), "churned").groupBy("v.measure", "v.threshold")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("churned").alias("lost")))
+    splits = running_sums(counts, ["measure"], ["threshold"], ["n", "lost"], magnitude(F.col("threshold")))
+    total = counts.groupBy("measure").agg(F.sum("n").alias("all"), F.sum("lost").alias("all_lost"))
+    below, lost = F.col("n_before"), F.col("lost_before")
+    # n_below * n_above * (difference of rates) ** 2, over whole numbers as far as possible.
+    apart = lost * F.col("all") - F.col("all_lost") * below
+    explained = apart.cast("double") * apart / (below * (F.col("all") - below))
+    best = splits.join(total, "measure").groupBy("measure").agg(F.max(F.when((below > 0) & (apart > 0), F.struct(
+        explained.alias("explained"), (-F.col("threshold")).alias("lowest"), below.alias("below"), lost.alias("lost"),
+        (F.col("all") - below).alias("above"), (F.col("all_lost") - lost).alias("lost_above")))).alias("best"))
+    names = early.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    return names.join(best, "measure", "left").select(
+        "measure", (-F.col("best.lowest")).alias("threshold"), F.col("best.below").alias("accounts_below"),
+        (F.col("best.lost") / F.col("best.below")).alias("churn_rate_below"),
+        F.col("best.above").alias("accounts_reaching"),
+        (F.col("best.lost_above") / F.col("best.above")).alias("churn_rate_reaching"))
+
+
 def _pearson(x: F.Column, y: F.Column) -> F.Column:
     """Population correlation; NULL for fewer than two points or zero variance."""
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlake.plans.engagement import kpis as engagement
 from revlake.plans.history import changes
-from revlake.plans.prediction import churn, pipeline
+from revlake.plans.prediction import backtest, churn, pipeline
 from revlake.plans.quality import checks
 from revlake.plans.retention import kpis as retention
 from revlake.plans.revenue import kpis as revenue
@@ -297,6 +297,12 @@ def activation_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
                                            raw.churn_events)
 
 
+def activation_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The early usage that best tells accounts that stay from those that churn."""
+    raw = load_raw(spark, source_dir)
+    return engagement.activation_search(raw.accounts, raw.subscriptions, raw.feature_usage, raw.churn_events)
+
+
 def activation_by_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn rate by time of use in an account's first 30 days."""
     raw = load_raw(spark, source_dir)
@@ -503,6 +509,27 @@ def churn_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
                                    models_dir(spark, source_dir))
 
 
+def churn_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each month, how well a churn model of its past ranks the month's account-days."""
+    return backtest.backtest(spark, pipeline.activity(load_raw(spark, source_dir)),
+                             job_dir(spark, "churn_backtest", source_dir))
+
+
+def churn_past_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories of every labelled account-day, encoded from outcomes known by its day."""
+    base = job_dir(spark, "churn_past_encoding", source_dir)
+    return backtest.past_encoding(read_table(spark, write_table(churn_training_set(spark, source_dir), f"{base}/training_set")))
+
+
+def churn_permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loss of ranking quality of the boosted model when one feature at a time is shuffled."""
+    models = models_dir(spark, source_dir)
+    pipeline.ensure_model(spark, load_raw(spark, source_dir), models)
+    test = read_table(spark, f"{models}/gbt/encoded").where(F.col("split") == "test")
+    return backtest.permutation_importance(spark, churn.load_model(f"{models}/gbt/model"), test,
+                                           job_dir(spark, "churn_permutation_importance", source_dir))
+
+
 # --- staging and intermediate models ----------------------------------------
 
 def stg_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

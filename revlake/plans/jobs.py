@@ -585,8 +585,8 @@ def activity_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def subscription_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the run date's subscriptions snapshot into their stored type-2 history."""
-    tag = layout_tag("subscription_id", changes.SUBSCRIPTION_TRACKED)
+    tag = layout_tag("subscription_id", changes.SUBSCRIPTION_TRACKED, "seen_on")
     path = f"{job_dir(spark, f'subscription_history_{tag}', source_dir)}/history"
     return changes.apply_snapshot(
         spark, read_source(spark, source_dir, "subscriptions"), "subscription_id",
-        changes.SUBSCRIPTION_TRACKED, marts.as_of_literal(None), path)
+        changes.SUBSCRIPTION_TRACKED, marts.as_of_literal(None), path).drop("seen_on")

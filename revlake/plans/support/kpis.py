@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.functions import count_when, month_diff, safe_ratio
+from revlake.operators.ranking import exact_quantiles
 from revlake.plans.warehouse.marts import as_of_literal
 
 
@@ -135,21 +136,21 @@ def seat_band(seats: F.Column) -> F.Column:
 
 
 def support_latency(accounts: DataFrame, support_tickets: DataFrame) -> DataFrame:
-    """Mean, median and 90th percentile of response and resolution times.
-
-    ``percentile`` is exact with linear interpolation; its buffer holds one
-    entry per distinct value, and partial buffers merge map-side.
-    """
-    t = _tickets_with_account(accounts, support_tickets, "seats", "plan_tier")
-    r, h = "first_response_time_minutes", "resolution_time_hours"
-    return t.groupBy(seat_band(F.col("seats")).alias("seat_band"), "plan_tier").agg(
-        F.count(F.lit(1)).alias("tickets"),
-        F.avg(r).alias("response_mean"),
-        F.percentile(F.col(r).cast("double"), 0.5).alias("response_median"),
-        F.percentile(F.col(r).cast("double"), 0.9).alias("response_p90"),
-        F.avg(h).alias("resolution_mean"),
-        F.percentile(h, 0.5).alias("resolution_median"),
-        F.percentile(h, 0.9).alias("resolution_p90"))
+    """Mean, median and 90th percentile of response and resolution times, exactly."""
+    t = _tickets_with_account(accounts, support_tickets, "seats", "plan_tier").withColumn(
+        "seat_band", seat_band(F.col("seats")))
+    times = {"response": "first_response_time_minutes", "resolution": "resolution_time_hours"}
+    groups = ["seat_band", "plan_tier"]
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), F.col(c).cast("double").alias("time"))
+                               for name, c in times.items()]))
+    found = exact_quantiles(t.select(*groups, each.alias("t")).select(*groups, "t.*"), [*groups, "measure"], "time",
+                            {"median": 0.5, "p90": 0.9})
+    wide = found.groupBy(*[F.col(c).alias(f"_{c}") for c in groups]).agg(*[
+        F.max(F.when(F.col("measure") == name, F.col(q))).alias(f"{name}_{q}") for name in times for q in ("median", "p90")])
+    means = t.groupBy(*groups).agg(F.count(F.lit(1)).alias("tickets"),
+                                   *[F.avg(c).alias(f"{name}_mean") for name, c in times.items()])
+    return means.join(wide, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in groups], "left").select(
+        *groups, "tickets", *[f"{name}_{x}" for name in times for x in ("mean", "median", "p90")])
 
 
 # Priorities that get a forecast, and the default number of future weeks.

@@ -20,14 +20,8 @@ from revlake.functions import surrogate_key
 from revlake.plans.quality import checks
 from revlake.plans.warehouse import marts, staging
 from revlake.sources.raw import RawTables
-from revlake.sources.sinks import (
-    publish_views,
-    read_table,
-    recover_table,
-    replace_table,
-    store_tables,
-    write_table,
-)
+from revlake.sources.sinks import publish_views, read_table, store_tables, write_table
+from revlake.sources.versions import publish
 
 MART_NAMES = [
     "account_dim", "subscription_dim", "revenue_fct", "feature_usage_fct",
@@ -105,13 +99,10 @@ def publish_tested(spark: SparkSession, raw: RawTables, target_dir: str,
     """Build and test the warehouse, then publish the marts whose tests pass.
 
     New marts are built under ``candidates``. Those without a failed test among
-    the ones they rely on replace their version under ``published``; the others
-    leave it as it was. Tests in ``warn_only`` (model, column, check) are counted
-    as warnings and hold nothing back. A publication that was interrupted is
-    finished first, from its complete copy under ``accepted``.
+    the ones they rely on become the newest version under ``published`` (see
+    ``revlake.sources.versions``); the others leave it as it was. Tests in
+    ``warn_only`` (model, column, check) are counted as warnings and hold nothing back.
     """
-    for name in MART_NAMES:
-        recover_table(spark, f"{target_dir}/published/{name}", f"{target_dir}/accepted/{name}")
     built = store_tables(spark, mart_frames(raw, as_of), f"{target_dir}/candidates")
     others = {name: model for name, model in checks.warehouse_models(raw, as_of).items() if name not in built}
     tested = store_tables(spark, checks.tested_columns(others), f"{target_dir}/tested")
@@ -125,6 +116,6 @@ def publish_tested(spark: SparkSession, raw: RawTables, target_dir: str,
         tests = [found[model] for model in [name, *RELIES_ON[name]]]
         errors, warnings = sum(t.errors for t in tests), sum(t.warnings for t in tests)
         if not errors:
-            replace_table(spark, built[name], f"{target_dir}/published/{name}", f"{target_dir}/accepted/{name}")
+            publish(spark, built[name], f"{target_dir}/published/{name}")
         rows.append((name, built[name].count(), errors, warnings, not errors))
     return spark.createDataFrame(rows, "mart string, row_count long, errors long, warnings long, published boolean")

@@ -57,44 +57,21 @@ def publish_views(tables: dict[str, DataFrame]) -> list[str]:
     return sorted(tables)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, staging_path: str,
-                  partition_by: Sequence[str] | None = None,
-                  dynamic_partitions: bool = False) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, path: str, staging_path: str) -> DataFrame:
     """Replace the table at ``path`` through a complete copy at ``staging_path``.
 
     ``df`` may read ``path`` itself: it is first written whole to the staging
     folder, and only that copy is then written over ``path``. A run stopped
     while writing the staging copy leaves ``path`` untouched; one stopped
     while writing ``path`` leaves a complete staging copy, from which
-    ``recover_table`` restores it. With ``dynamic_partitions`` only the
-    partitions present in ``df`` are replaced.
+    ``recover_table`` restores it.
     """
-    write_table(df, staging_path, partition_by=partition_by)
-    staged = read_table(spark, staging_path)
-    writer = staged.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
-    return read_table(spark, path)
+    write_table(df, staging_path)
+    return read_table(spark, write_table(read_table(spark, staging_path), path))
 
 
-def recover_table(spark: SparkSession, path: str, staging_path: str,
-                  partition_by: Sequence[str] | None = None,
-                  dynamic_partitions: bool = False) -> bool:
-    """Finish an interrupted ``replace_table``; True when ``path`` is complete.
-
-    Restores ``path`` from a complete staging copy when ``path`` itself was
-    left incomplete (or, for a partition-wise replace, whenever the copy is
-    complete, since the target's partitions cannot tell how far it got).
-    """
-    staged_ok = table_complete(spark, staging_path)
-    if staged_ok and (dynamic_partitions or not table_complete(spark, path)):
-        writer = read_table(spark, staging_path).write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if dynamic_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.save(path)
+def recover_table(spark: SparkSession, path: str, staging_path: str) -> bool:
+    """Finish an interrupted ``replace_table``; True when ``path`` is complete."""
+    if table_complete(spark, staging_path) and not table_complete(spark, path):
+        write_table(read_table(spark, staging_path), path)
     return table_complete(spark, path)

@@ -14,6 +14,7 @@ from revlake.plans.history import changes
 from revlake.plans.warehouse import marts
 from revlake.sources import csv_load
 from revlake.sources.raw import load_raw, read_source
+from revlake.sources.versions import versions
 from tests.conftest import assert_same_rows, table_dir
 
 TRACKED = changes.TRACKED
@@ -195,18 +196,18 @@ def test_snapshot_history_versions_and_idempotence(spark):
     s2 = spark.createDataFrame([("s1", "Pro", 20), ("s2", "Pro", None), ("s3", None, 5)], schema)
     s3 = spark.createDataFrame([("s3", None, 5)], schema)
     tracked = ["plan_tier", "mrr_amount"]
-    h = changes.merge_snapshot(changes.empty_history(s1, "subscription_id", tracked), s1,
-                               "subscription_id", tracked, day[0])
-    h = changes.merge_snapshot(h, s2, "subscription_id", tracked, day[1])
-    h = changes.merge_snapshot(h, s3, "subscription_id", tracked, day[2])
-    again = changes.merge_snapshot(h, s3, "subscription_id", tracked, day[2])
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
+    for shot, taken in zip((s1, s2, s3), day):
+        h = changes.apply_snapshot(spark, shot, "subscription_id", tracked, taken, path)
+    h = [tuple(r) for r in h.drop("seen_on").collect()]
+    again = changes.apply_snapshot(spark, s3, "subscription_id", tracked, day[2], path)
     d = dt.date
     want = [("s1", "Basic", 10, d(2024, 1, 1), d(2024, 1, 2), False),
             ("s1", "Pro", 20, d(2024, 1, 2), None, True),
             ("s2", "Pro", None, d(2024, 1, 1), None, True),
             ("s3", None, 5, d(2024, 1, 2), None, True)]
-    assert_same_rows([tuple(r) for r in h.collect()], want)
-    assert_same_rows([tuple(r) for r in again.collect()], want)
+    assert_same_rows(h, want)
+    assert_same_rows([tuple(r) for r in again.drop("seen_on").collect()], want)
 
 
 def test_subscription_history_job_is_idempotent(spark):
@@ -234,10 +235,10 @@ def test_snapshot_history_survives_interrupted_replace(spark):
     first = raw.subscriptions.withColumn("mrr_amount", F.col("mrr_amount") + 1)
     changes.apply_snapshot(spark, first, "subscription_id", tracked, day1, path)
     clean = [tuple(r) for r in changes.apply_snapshot(
-        spark, raw.subscriptions, "subscription_id", tracked, day2, path).collect()]
+        spark, raw.subscriptions, "subscription_id", tracked, day2, path).drop("seen_on").collect()]
     _break_table(path)
     again = [tuple(r) for r in changes.apply_snapshot(
-        spark, raw.subscriptions, "subscription_id", tracked, day2, path).collect()]
+        spark, raw.subscriptions, "subscription_id", tracked, day2, path).drop("seen_on").collect()]
     assert_same_rows(again, clean)
     assert sum(1 for r in clean if not r[-1]) > 0
 
@@ -255,13 +256,48 @@ def test_incremental_merge_survives_interrupted_replace(spark):
             raw.churn_events, late)
     clean = [tuple(r) for r in changes.merge_new_usage(spark, path, *args,
                                                        batch_id="b1").collect()]
-    # Stop in the middle of replacing the months: not committed, one month's files are gone.
-    os.remove(f"{path}__staging/b1__committed/_SUCCESS")
-    month = sorted(d for d in os.listdir(path) if d.startswith("activity_month=2025-1"))[0]
-    _break_table(os.path.join(path, month))
+    # Stop while the changed days are written: their folder is incomplete and is never read.
+    batch = versions(spark, path)[-1]
+    _break_table(batch.path.removeprefix("file:"))
+    assert changes.stored_activity(spark, path).count() < len(clean)
     again = [tuple(r) for r in changes.merge_new_usage(spark, path, *args,
                                                        batch_id="b1").collect()]
     assert_same_rows(again, clean)
+    assert [v.label for v in versions(spark, path)] == ["stored", "batch-b1"]
+
+
+def test_merge_writes_only_touched_days(spark):
+    raw = load_raw(spark, table_dir("sf0.001"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/activity"
+    late = F.col("ingested_at") >= F.lit(dt.datetime(2025, 12, 20))
+    rest = (raw.support_tickets, raw.churn_events)
+    build = lambda usage: marts.account_activity_fct(raw.accounts, raw.subscriptions, usage, *rest)
+    changes.store_activity(spark, build(raw.feature_usage.where(~late)), path)
+    new = raw.feature_usage.where(late)
+    merged = changes.merge_new_usage(spark, path, raw.accounts, raw.subscriptions, raw.feature_usage, *rest, new, "b1")
+    days = lambda df: {(r.account_id, r.activity_date) for r in df.select("account_id", "activity_date").collect()}
+    written = days(spark.read.parquet(versions(spark, path)[-1].path))
+    touched = new.join(raw.subscriptions, "subscription_id").withColumnRenamed("usage_date", "activity_date")
+    assert written == days(touched) and 0 < len(written) < merged.count()
+    want = [tuple(r) for r in build(raw.feature_usage).collect()]
+    assert_same_rows([tuple(r) for r in merged.collect()], want)
+    assert_same_rows([tuple(r) for r in changes.compact_activity(spark, path).collect()], want)
+    again = changes.merge_new_usage(spark, path, raw.accounts, raw.subscriptions, new, *rest, new, "b1")
+    assert_same_rows([tuple(r) for r in again.collect()], want)
+
+
+def test_snapshots_give_the_same_history_in_any_order(spark):
+    # Made-up snapshots: "a" changes and changes back, "b" is missing on one day, "c" comes late.
+    shots = {1: [("a", 1), ("b", 5)], 2: [("a", 2)], 3: [("a", 1), ("b", 5)], 5: [("a", 1), ("b", None), ("c", 9)]}
+    frames = {d: spark.createDataFrame(rows, "id string, seats int") for d, rows in shots.items()}
+    d = lambda n: n and dt.date(2024, 1, n)
+    want = [("a", 1, d(1), d(2), False), ("a", 2, d(2), d(3), False), ("a", 1, d(3), None, True),
+            ("b", 5, d(1), d(5), False), ("b", None, d(5), None, True), ("c", 9, d(5), None, True)]
+    for order in ((1, 2, 3, 5), (5, 3, 2, 1), (3, 5, 1, 2), (1, 5, 3, 3, 2)):
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
+        for n in order:
+            found = changes.apply_snapshot(spark, frames[n], "id", ["seats"], F.lit(d(n)), path)
+        assert_same_rows([tuple(r) for r in found.drop("seen_on").collect()], want)
 
 
 def test_csv_unparseable_lines_are_quarantined(spark):
@@ -320,5 +356,5 @@ def test_snapshots_of_two_days_and_a_repeat(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
     for seats, d in ((1, 1), (2, 5), (3, 5), (3, 5)):
         found = changes.apply_snapshot(spark, shot(seats), "id", ["seats"], day(d), path)
-    assert sorted(tuple(r) for r in found.collect()) == [
+    assert sorted(tuple(r) for r in found.drop("seen_on").collect()) == [
         ("s1", 1, dt.date(2024, 1, 1), dt.date(2024, 1, 5), False), ("s1", 3, dt.date(2024, 1, 5), None, True)]

@@ -13,6 +13,7 @@ from revlake.reference_sql import reference_sql
 from revlake.session import shared_dir
 from revlake.sources.raw import load_raw, read_source
 from revlake.sources.sinks import read_table
+from revlake.sources.versions import current
 from tests.conftest import compare_with_sql, table_dir
 
 
@@ -70,9 +71,9 @@ def test_failed_tests_keep_the_last_good_version(spark):
 
     allowed = build.publish_tested(spark, raw, target, warn_only=tests).collect()
     assert all(r.published for r in allowed) and sum(r.warnings for r in allowed) >= len(tests) > 0
-    before = read_table(spark, f"{target}/published/account_dim").count()
+    before = current(spark, f"{target}/published/account_dim").count()
     twice = type(raw)(**raw.as_dict() | {"accounts": raw.accounts.unionAll(raw.accounts)})
     second = {r.mart: r for r in build.publish_tested(spark, twice, target, warn_only=tests).collect()}
     assert not second["account_dim"].published and second["account_dim"].row_count == 2 * before
-    assert read_table(spark, f"{target}/published/account_dim").count() == before
+    assert current(spark, f"{target}/published/account_dim").count() == before
     assert second["subscription_dim"].published

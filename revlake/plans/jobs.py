@@ -525,7 +525,7 @@ def churn_permutation_importance(spark: SparkSession, source_dir: str) -> DataFr
     """Loss of ranking quality of the boosted model when one feature at a time is shuffled."""
     models = models_dir(spark, source_dir)
     pipeline.ensure_model(spark, load_raw(spark, source_dir), models)
-    test = read_table(spark, f"{models}/gbt/encoded").where(F.col("split") == "test")
+    test = read_table(spark, f"{models}/gbt/encoded").where("split = 'test'")
     return backtest.permutation_importance(spark, churn.load_model(f"{models}/gbt/model"), test,
                                            job_dir(spark, "churn_permutation_importance", source_dir))
 

@@ -17,7 +17,7 @@ KPIS = [
     "downgrade_by_billing", "time_to_churn_cohorts", "churn_reasons_by_tier",
     "churn_leading_indicators", "reactivation_value", "upgrade_funnel", "kpi_active_days",
     "kpi_feature_adoption", "beta_adoption", "kpi_error_rate", "activation_threshold",
-    "subscription_active_days", "activation_by_duration",
+    "subscription_active_days", "activation_by_duration", "activation_search",
     "beta_usage_correlation", "usage_daily", "feature_usage_by_tier", "usage_spikes",
     "account_summary", "kpi_support_health", "support_tipping_point", "priority_share",
     "support_latency", "support_forecast", "account_health", "ticket_backlog_daily",

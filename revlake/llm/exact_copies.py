@@ -1,26 +1,28 @@
-"""Exact duplicates by grouping whole texts, kept as an index on shared files.
+"""Exact duplicates through an extendible-hash index on shared files.
 
 Texts are equal when they are identical after each run of ASCII white space is
 replaced by one blank. The index holds one entry for each distinct text, under a
-64-bit hash. A directory maps the leading bits of the hash to buckets: it starts
-with a single bucket and doubles while a bucket holds more than its capacity, so
-buckets stay small however the keys fall, and only crowded ranges get deeper. A
-bucket is a folder of Parquet files and covers one range of hash values.
-
-Copies are found by grouping on hash and text, before the index is written:
-texts that differ and yet share a hash form a chain of separate entries, told
-apart by their SHA-256 digest. Copies collapse on the map side first, so a text
-that makes up a third of the table moves once per task. To mark the rows, the
-commonest texts, at most ``HEAVY`` by count, are joined without a shuffle and all
-others by key.
-
-Null counts as the empty text, and empty texts are copies of each other. An empty
-table gives no rows; further columns are kept by ``drop_copies`` and ignored by
-``copies``.
+64-bit hash. Its directory maps the leading bits of the hash to buckets: it starts
+with a single bucket and doubles while a bucket holds more keys than its capacity, so
+buckets stay small and only crowded ranges get deeper. A bucket is one Parquet file and
+covers one range of hash values.
+
+The directory comes first, from counts of the keys. Then every text goes to the task that
+owns its bucket, and texts with the same hash are compared there: those that differ form a
+chain of separate entries, told apart by their SHA-256 digest. A hash that holds
+more than one in ``HEAVY`` rows has its rows dealt to several tasks, whose entries are merged
+before they are written. To mark the rows, the entries of the commonest texts are joined
+without a shuffle and all others by key.
+
+Null counts as the empty text, and empty texts are copies of each other. Texts of any length
+are compared whole. An empty table gives no rows; further columns are kept by ``drop_copies``
+and ignored by ``copies``.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +43,12 @@ FROM texts
 WINDOW same AS (PARTITION BY text)
 """
 
-#: Entries that a bucket may hold before it splits.
-CAPACITY = 1_000_000
-#: A text counts as heavy from one in so many rows on; so there are no more than that.
+#: Keys that a bucket may hold before it splits.
+CAPACITY = 4000
+#: Leading bits that tell buckets apart at most, so that the directory stays small; with more
+#: texts than ``CAPACITY`` times 2 to this power, buckets grow instead.
+MOST_BITS = 16
+#: A text or hash counts as heavy from one in so many rows on; so there are no more than that.
 HEAVY = 1000
 #: A run of white space that isn't a single blank already.
 RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -58,51 +63,65 @@ def leading_bits(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def directory(entries: DataFrame, capacity: int = CAPACITY) -> list[tuple[int, int]]:
-    """The buckets for these keys, as (depth, leading bits).
+def directory(keys: DataFrame, capacity: int = CAPACITY) -> bytes:
+    """The bucket depth of every slot, for a table of distinct keys.
 
-    One bucket covers everything at first; each crowded one splits in two. Only the
-    counts of crowded buckets' halves are computed, and only they reach the caller:
-    their number is at most twice the number of entries over the capacity.
+    A key's slot is given by as many leading bits as the directory has doubled; its bucket is
+    shared by all slots that agree in the first bits, as many as the bucket is deep.
     """
-    done, crowded, depth = [], [0] if entries.count() > capacity else [], 0
-    if not crowded:
-        return [(0, 0)]
-    while crowded and depth < 62:
-        depth += 1
-        halves = (entries.where(leading_bits(F.col("key"), depth - 1).isin(crowded))
-                  .groupBy(leading_bits(F.col("key"), depth).alias("bits")).count())
-        counts = {r.bits: r["count"] for r in halves.collect()}
-        split = [2 * b + k for b in crowded for k in (0, 1)]
-        crowded = [b for b in split if counts.get(b, 0) > capacity]
-        done += [(depth, b) for b in split if b not in set(crowded)]
-    return done + [(depth, b) for b in crowded]
-
-
-def bucket_of(key: Column, buckets: list[tuple[int, int]]) -> Column:
-    """The bucket that a key belongs to, named by depth and leading bits."""
-    by_depth: dict[int, list[int]] = {}
-    for depth, bits in buckets:
-        by_depth.setdefault(depth, []).append(bits)
-    found = F.lit(None).cast("string")
-    for depth, bits in by_depth.items():
-        found = F.when(leading_bits(key, depth).isin(bits),
-                       F.concat(F.lit(f"{depth}-"), leading_bits(key, depth).cast("string"))).otherwise(found)
-    return found
-
-
-def build_index(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """One entry for each distinct text: bucket, key, text_sha256, keep_id and group_size."""
-    text = documents.select("doc_id", normalised(F.col("text")).alias("text"))
-    entries = (text.groupBy(F.xxhash64("text").alias("key"), "text")
+    counts = keys.groupBy(leading_bits(F.col("key"), MOST_BITS).alias("bits")).count().collect()
+    depths = [0]
+    for depth in range(MOST_BITS):
+        sizes = Counter()
+        for bits, count in counts:
+            sizes[bits >> (MOST_BITS - depth)] += count
+        crowded = {slot for slot, own in enumerate(depths) if own == depth and sizes[slot] > capacity}
+        if not crowded:
+            break
+        depths = [own + (slot in crowded) for slot, own in enumerate(depths) for _ in range(2)]
+    return bytes(depths)
+
+
+def bucket_of(key: Column, depths: bytes) -> Column:
+    """The bucket that a key belongs to: its leading bits, as many as it is deep, after a 1."""
+    bits = len(depths).bit_length() - 1
+    slot = leading_bits(key, bits)
+    depth = F.ascii(F.substring(F.lit(depths), (slot + 1).cast("int"), F.lit(1)).cast("string"))
+    return (F.call_function("shiftleft", F.lit(1).cast("long"), depth)
+            + F.call_function("shiftrightunsigned", slot, F.lit(bits) - depth))
+
+
+def text_keys(documents: DataFrame) -> DataFrame:
+    """``doc_id``, hash and digest of every document's normalised text, stored."""
+    text = normalised(F.col("text"))
+    return stored(documents.select("doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256")),
+                  "text-keys")
+
+
+def build_index(documents: DataFrame, capacity: int = CAPACITY, keys: DataFrame | None = None) -> DataFrame:
+    """One entry for each distinct text: bucket, key, text_sha256, keep_id and group_size.
+
+    ``keys`` are the ``text_keys`` of the documents, if the caller has them already.
+    """
+    spark = documents.sparkSession
+    counts = stored((text_keys(documents) if keys is None else keys).groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key-counts")
+    depths, rows = directory(counts, capacity), counts.agg(F.sum("n")).first()[0] or 0
+    heavy = counts.where(F.col("n") * HEAVY >= max(rows, HEAVY * capacity)).select(
+        "key", F.ceil(F.col("n") / capacity).alias("shares"))
+    text = documents.select("doc_id", normalised(F.col("text")).alias("text")).withColumn("key", F.xxhash64("text"))
+    share = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("shares")), F.lit(0))
+    owned = (text.join(F.broadcast(heavy), "key", "left")
+             .select(bucket_of(F.col("key"), depths).alias("bucket"), share.alias("share"), "key", "text", "doc_id")
+             .repartition("bucket", "share"))
+    # Rows lie with their owners now, so grouping whole texts moves none of them.
+    entries = (owned.groupBy("bucket", "share", "key", "text")
                .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-               .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    entries = stored(entries, "distinct-texts")
-    folder = new_folder(documents.sparkSession, "text-index")
-    (entries.withColumn("bucket", bucket_of(F.col("key"), directory(entries, capacity)))
-     .write.partitionBy("bucket").parquet(folder))
-    return documents.sparkSession.read.schema(
-        "key long, text_sha256 string, keep_id long, group_size long, bucket string").parquet(folder)
+               .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
+    merged = (entries.repartition("bucket").groupBy("bucket", "key", "text_sha256")
+              .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
+    folder = new_folder(spark, "text-index")
+    merged.write.partitionBy("bucket").parquet(folder)
+    return spark.read.schema("key long, text_sha256 string, keep_id long, group_size long, bucket long").parquet(folder)
 
 
 def copies(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -111,12 +130,10 @@ def copies(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Columns: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``
     (of the normalised text).
     """
-    index = build_index(documents, capacity).drop("bucket")
-    rows = index.agg(F.sum("group_size")).first()[0] or 0
-    text = normalised(F.col("text"))
-    keys = documents.select("doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
+    keys = text_keys(documents)
+    index = build_index(documents, capacity, keys).drop("bucket")
     # At most HEAVY entries can each hold one in HEAVY rows.
-    heavy = F.col("group_size") * HEAVY >= F.lit(max(rows, 2 * HEAVY))
+    heavy = F.col("group_size") * HEAVY >= F.lit(max(keys.count(), 2 * HEAVY))
     found = join_entries(keys, index, ["key", "text_sha256"], heavy, "doc_id")
     return found.select("doc_id", "entry.keep_id", "entry.group_size",
                         (F.col("doc_id") == F.col("entry.keep_id")).alias("kept"), "text_sha256")

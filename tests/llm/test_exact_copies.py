@@ -49,6 +49,23 @@ def test_buckets_hold_no_more_than_their_capacity(spark):
     assert sum(r["count"] for r in sizes) == 500 and len(sizes) > 8 and all(r["count"] <= 60 for r in sizes)
 
 
+def test_every_bucket_is_one_file_and_hot_texts_are_split(spark):
+    rows = [(k, "same" if k % 3 else f"own {k}") for k in range(3000)]
+    index = exact_copies.build_index(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 50)
+    files = index.select("bucket", F.col("_metadata.file_path").alias("file")).distinct().collect()
+    assert len(files) == len({r.bucket for r in files}) > 16
+    assert [(r.keep_id, r.group_size) for r in index.where("group_size > 1").collect()] == [(1, 2000)]
+
+
+def test_crowded_ranges_get_deeper(spark):
+    """Keys made up for the test: 40 start with the same bits, 3 lie elsewhere."""
+    keys = spark.createDataFrame([(k << 55,) for k in range(40)] + [(-1,), (-2,), (1 << 62,)], "key long")
+    depths = exact_copies.directory(keys, 10)
+    sizes = keys.groupBy(exact_copies.bucket_of(F.col("key"), depths).alias("bucket")).count().collect()
+    assert {r.bucket: r["count"] for r in sizes}[0b11] == 2 and max(r["count"] for r in sizes) <= 10
+    assert len(set(depths)) > 2
+
+
 def test_empty_table(spark):
     assert exact_copies.copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -173,6 +173,11 @@ def mrr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.mrr_movements(read_source(spark, source_dir, "subscriptions"))
 
 
+def mrr_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly expansion and contraction, split into changes in seats and in price per seat."""
+    return revenue.mrr_change_drivers(read_source(spark, source_dir, "subscriptions"))
+
+
 def mrr_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly MRR waterfall built from ``mrr_movements`` rows."""
     return revenue.mrr_bridge(mrr_movements(spark, source_dir))

@@ -130,6 +130,29 @@ def mrr_bridge(movements: DataFrame) -> DataFrame:
         F.count_if(c > 0).alias("accounts"))
 
 
+def mrr_change_drivers(subscriptions: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Expansion and contraction per month, split into more or fewer seats and dearer or cheaper ones.
+
+    The seat part of an account's change is its change in seats at the old price per seat (0
+    without seats before); the plan part is the rest. Only subscriptions that pay count.
+    """
+    day = as_of_literal(as_of)
+    paid = F.when(F.col("mrr_amount") > 0, F.col("seats"))
+    seats = monthly.running_state(
+        monthly.month_grid(monthly.subscription_starts(subscriptions), day),
+        monthly.month_deltas(subscriptions, day, F.coalesce(paid, F.lit(0)).cast("long")), "seats")
+    before = F.lag("seats").over(Window.partitionBy("account_id").orderBy("month"))
+    seats = seats.select(F.col("account_id").alias("_account"), F.col("month").alias("_month"), "seats",
+                         before.alias("_before"))
+    changed = mrr_movements(subscriptions, as_of).where(F.col("movement").isin("expansion", "contraction")).join(
+        seats, F.col("account_id").eqNullSafe(F.col("_account")) & (F.col("month") == F.col("_month")))
+    seat_part = F.coalesce(safe_ratio((F.col("seats") - F.col("_before")) * F.col("opening_mrr"), "_before"), F.lit(0.0))
+    sums = changed.groupBy("month", "movement").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("mrr_change").alias("mrr_change"),
+        F.sum(seat_part).alias("seat_mrr"))
+    return sums.withColumn("plan_mrr", F.col("mrr_change") - F.col("seat_mrr"))
+
+
 def kpi_nrr(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     """Net revenue retention of existing accounts per month, tier and industry."""
     existing = movements.where(F.col("opening_mrr") > 0).join(

@@ -11,7 +11,7 @@ from tests.conftest import compare_with_sql, duck_for, table_dir
 
 KPIS = [
     "kpi_mrr", "kpi_arr", "kpi_arpu", "kpi_arpu_rollup", "kpi_ltv", "mrr_movements",
-    "mrr_bridge", "kpi_nrr",
+    "mrr_bridge", "mrr_change_drivers", "kpi_nrr",
     "revenue_cohorts", "kpi_revenue_churn", "kpi_logo_churn", "cohort_retention_matrix",
     "subscription_survival", "kpi_involuntary_churn", "kpi_trial_conversion",
     "downgrade_by_billing", "time_to_churn_cohorts", "churn_reasons_by_tier",

@@ -6,12 +6,13 @@ escalations the number of those tickets escalated; it is frustrated when
 the CSAT is below 3.0 or escalations exceed 2. The first frustrated day
 raises one alert.
 
-Tickets of one day count together, so a day is only evaluated once the
-stream's watermark on ``submitted_at`` has passed it: the account's state
-holds the running totals of evaluated days plus the totals of days still
-open, and an event-time timeout evaluates them when the watermark moves on,
-even if the account files nothing more. State is kept per account across
-restarts in the checkpoint; alerts go to a file sink, exactly once.
+Tickets of one day count together, so a streaming aggregation adds them up per
+account and day and hands a day on once the watermark on ``submitted_at`` has
+passed it. Each micro-batch stores its finished days under its own ``batch_id=N``
+folder beside the checkpoint; an account's running values are the sums of its
+days in the folders before, so every step is a join or an aggregate over whole
+columns. Days and alerts are written with overwrite: a batch replayed after a
+failure replaces its own output.
 
 The watermark stays ``delay`` behind the latest ticket day, one day at least,
 so tickets of one day may come in any number of batches. Rows without an account
@@ -21,72 +22,46 @@ last ticket closes the last day.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlake.plans.support.kpis import FRUSTRATION_CSAT, FRUSTRATION_ESCALATIONS
 from revlake.sources import schemas
 
 OUTPUT_SCHEMA = ("account_id string, alert_day date, running_csat double, "
                  "running_escalations long")
-STATE_SCHEMA = "score_sum double, scored long, escalated long, alerted boolean, open_days string"
+DAY_SCHEMA = "account_id string, day date, score_sum double, scored long, escalated long, batch_id long"
+SUMS = ["score_sum", "scored", "escalated"]
 
 
-# Version of the state layout (per-account totals); checkpoints written under another
+# Version of the state layout (finished days of each account); checkpoints written under another
 # version are not resumed, so a layout change starts the stream afresh.
-STATE_VERSION = 2
-
-
-def _evaluate_days(account_id: str, state: GroupState, new_rows: list[pd.DataFrame]) -> list[tuple]:
-    if state.exists:
-        score_sum, scored, escalated, alerted, open_json = state.get
-        open_days = {int(k): v for k, v in json.loads(open_json).items()}
-    else:
-        score_sum, scored, escalated, alerted, open_days = 0.0, 0, 0, False, {}
-    if not alerted:
-        for pdf in new_rows:
-            for day, g in pdf.groupby("_day_ms"):
-                cur = open_days.setdefault(int(day), [0.0, 0, 0])
-                scores = g["satisfaction_score"].dropna()
-                cur[0] += float(scores.sum())
-                cur[1] += int(len(scores))
-                cur[2] += int(g["escalation_flag"].fillna(False).astype(bool).sum())
-    alerts = []
-    watermark = state.getCurrentWatermarkMs()
-    for day in sorted(d for d in open_days if d <= watermark):
-        s, n, e = open_days.pop(day)
-        score_sum, scored, escalated = score_sum + s, scored + n, escalated + e
-        csat = score_sum / scored if scored else None
-        if not alerted and ((csat is not None and csat < FRUSTRATION_CSAT)
-                            or escalated > FRUSTRATION_ESCALATIONS):
-            alerts.append((account_id, pd.Timestamp(day, unit="ms").date(), csat, escalated))
-            alerted = True
-    if alerted:
-        open_days = {}
-    state.update((float(score_sum), int(scored), int(escalated), bool(alerted),
-                  json.dumps({str(k): v for k, v in open_days.items()})))
-    if open_days:
-        state.setTimeoutTimestamp(min(open_days))
-    return alerts
-
-
-def _alerts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (account_id,) = key
-    if account_id is None:
-        return
-    rows = [] if state.hasTimedOut else list(batches)
-    found = _evaluate_days(account_id, state, rows)
-    if found:
-        yield pd.DataFrame(found, columns=["account_id", "alert_day", "running_csat",
-                                           "running_escalations"])
+STATE_VERSION = 3
+
+
+def day_totals(tickets: DataFrame) -> DataFrame:
+    """Scores and escalations per account and day; ``_event`` is the day as a timestamp."""
+    score = F.col("satisfaction_score")
+    return tickets.groupBy("account_id", "_event").agg(
+        F.coalesce(F.sum(F.when(~F.isnan(score), score)), F.lit(0.0)).alias("score_sum"),
+        F.count_if(score.isNotNull() & ~F.isnan(score)).alias("scored"),
+        F.count_if("escalation_flag").alias("escalated"))
+
+
+def first_alerts(days: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The alerts of accounts that are first frustrated on one of ``days``, given their ``earlier`` days."""
+    both = days.withColumn("new", F.lit(True)).unionByName(
+        earlier.join(days.select("account_id").distinct(), "account_id", "left_semi").withColumn("new", F.lit(False)))
+    so_far = Window.partitionBy("account_id").orderBy("day")
+    running = both.select("account_id", "day", "new", *[F.sum(c).over(so_far).alias(c) for c in SUMS])
+    csat = F.try_divide("score_sum", "scored")
+    frustrated = F.coalesce(csat < FRUSTRATION_CSAT, F.lit(False)) | (F.col("escalated") > FRUSTRATION_ESCALATIONS)
+    first = running.where(frustrated).groupBy("account_id").agg(
+        F.min(F.struct("day", csat.alias("csat"), "escalated", "new")).alias("first"))
+    return first.where("first.new").select(
+        "account_id", F.col("first.day").alias("alert_day"), F.col("first.csat").alias("running_csat"),
+        F.col("first.escalated").alias("running_escalations"))
 
 
 def start(spark: SparkSession, landing_dir: str, alerts_dir: str, checkpoint_dir: str,
@@ -98,21 +73,22 @@ def start(spark: SparkSession, landing_dir: str, alerts_dir: str, checkpoint_dir
     timed = (source.where(F.col("submitted_at").isNotNull())
              .withColumn("_event", F.to_timestamp("submitted_at"))
              .withWatermark("_event", delay))
-    tickets = timed.select(
-        "account_id", "_event", "satisfaction_score", "escalation_flag",
-        (F.unix_micros("_event") / 1000).cast("long").alias("_day_ms"))
-    alerts = tickets.groupBy("account_id").applyInPandasWithState(
-        _alerts, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("path", alerts_dir).option("checkpointLocation", checkpoint_dir))
+    days_dir = f"{checkpoint_dir}_days"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        days = f"{days_dir}/batch_id={batch_id}"
+        batch.where(F.col("account_id").isNotNull()).select(
+            "account_id", F.to_date("_event").alias("day"), *SUMS).write.mode("overwrite").parquet(days)
+        stored = session.read.schema(DAY_SCHEMA).parquet(days_dir)
+        alerts = first_alerts(stored.where(F.col("batch_id") == batch_id), stored.where(F.col("batch_id") < batch_id))
+        alerts.write.mode("overwrite").parquet(f"{alerts_dir}/batch_id={batch_id}")
+
+    writer = (day_totals(timed).writeStream.outputMode("append").foreachBatch(sink)
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(alerts_dir)
-
-
-# The state function runs in Python workers; ship it (and the constants it
-# reads) by value so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(alerts_dir).drop("batch_id")

@@ -72,9 +72,13 @@ def split_loaded(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         c for c in parsed.columns if c != CORRUPT])
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` in the export format (replacing ``path``)."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> str:
+    """Write ``df`` in the export format (replacing ``path``).
+
+    Fields may hold line breaks, so a file is read whole by one task; files of
+    ``rows_per_file`` rows at most keep that task small.
+    """
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
     return path
 
 

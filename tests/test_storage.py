@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from revlake.sources import csv_load, schemas
 from revlake.sources.sinks import write_table
 
 
@@ -24,6 +25,17 @@ def test_partitioned_tables_are_sorted_in_small_pieces(spark, tmp_path, small_pa
     assert stored.select("x", "outcome").exceptAll(rows).count() == 0 and stored.count() == 1_000_000
 
 
+def test_exports_are_split_into_small_files(spark, tmp_path):
+    """Accounts made up for the test; one name holds a line break."""
+    accounts = spark.range(100, numPartitions=1).select(*[
+        (F.format_string("a%d\nb", "id") if f.name == "account_name" else F.col("id").cast("string") if f.name == "account_id"
+         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schemas.ALL_SOURCES["accounts"]])
+    path = csv_load.export_csv(accounts, f"{tmp_path}/accounts", rows_per_file=10)
+    loaded = csv_load.read_csv_table(spark, path, "accounts")
+    assert len(loaded.inputFiles()) == 10
+    assert loaded.drop(csv_load.CORRUPT).exceptAll(accounts).count() == 0 and loaded.count() == 100
+
+
 def test_training_rows_are_dealt_to_small_partitions(spark):
     rows = spark.range(1000, numPartitions=1)
     parts = churn.in_small_parts(rows, rows_per_task=100)

@@ -43,3 +43,9 @@ def test_training_rows_are_dealt_to_small_partitions(spark):
     assert parts.rdd.getNumPartitions() == 10 and parts.exceptAll(rows).count() == 0
     assert max(r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()) <= 110
     assert churn.in_small_parts(rows, rows_per_task=1000) is rows
+
+
+def test_hashed_keys_take_half_their_length(spark, tmp_path):
+    keys = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key")).coalesce(1)
+    write_table(keys, str(tmp_path / "keys"))
+    assert sum(p.stat().st_size for p in (tmp_path / "keys").glob("part-*")) < 20_000 * 24

@@ -58,3 +58,9 @@ def test_usage_is_summed_by_hash_before_it_meets_subscriptions(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "SortAggregate" not in plan
     assert "HashAggregate(keys=[subscription_id" in plan
+
+
+def test_usage_is_shuffled_once_for_both_sums_of_an_account(spark):
+    plan = jobs.account_activity_fct(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(account_id" in line and "usage_date" in line]
+    assert len(dealt) == 1 and "feature_name" not in dealt[0]

@@ -5,12 +5,13 @@ from revlake.functions.columns import (
     category_counts,
     count_when,
     joined_distinct,
+    key_bytes,
     month_diff,
     safe_ratio,
     surrogate_key,
 )
 
 __all__ = [
-    "NULL_KEY_TOKEN", "category_counts", "count_when", "joined_distinct", "month_diff",
-    "safe_ratio", "surrogate_key",
+    "NULL_KEY_TOKEN", "category_counts", "count_when", "joined_distinct", "key_bytes",
+    "month_diff", "safe_ratio", "surrogate_key",
 ]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from revlake.operators.latest import latest_per_key
 from revlake.operators.quality import relationship_violations, unique_violations
 from revlake.plans import jobs
+from revlake.plans.quality import checks
 from revlake.reference_sql import reference_sql
-from tests.conftest import compare_with_sql, duck_for, table_dir
+from revlake.sources.raw import load_raw
+from tests.conftest import assert_same_rows, compare_with_sql, duck_for, table_dir
 
 QUALITY = ["usage_id_duplicates", "null_profile", "orphan_references",
            "temporal_order_violations", "domain_violations", "raw_validation"]
@@ -101,3 +103,18 @@ def test_tests_can_warn_instead_of_fail(spark):
     status = {(r.model, r.column_name, r.check_name): r.status for r in report}
     assert status[repeated] == "warn"
     assert [test for test, s in status.items() if s == "warn"] == [repeated]
+
+
+def test_only_calculated_models_are_stored_for_the_data_tests(spark, tmp_path):
+    models = checks.warehouse_models(load_raw(spark, table_dir("odd")))
+    stored = checks.store_tested(spark, models, str(tmp_path))
+    assert sorted(p.name for p in tmp_path.iterdir()) == [
+        "account_activity_fct", "account_churn", "account_subscriptions", "account_support", "feature_dim", "subscription_feature_usage"]
+    assert_same_rows(*[[tuple(r) for r in checks.data_quality_suite(m).collect()] for m in (stored, models)])
+
+
+def test_hashed_keys_are_compared_as_bytes(spark):
+    keys = spark.sql("SELECT md5('a') AS feature_pk UNION ALL SELECT md5('a') UNION ALL SELECT md5('b') UNION ALL SELECT NULL")
+    found = checks.with_key_bytes(keys)
+    assert [r.n for r in unique_violations(found, "feature_pk").collect()] == [2]
+    assert {r.feature_pk and len(r.feature_pk) for r in found.collect()} == {16, None}

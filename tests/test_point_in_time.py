@@ -13,7 +13,7 @@ from revlake.reference_sql import reference_sql
 from revlake.session import shared_dir
 from revlake.sources.raw import load_raw, read_source
 from revlake.sources.sinks import read_table
-from revlake.sources.versions import current
+from revlake.sources.versions import current, folders
 from tests.conftest import compare_with_sql, table_dir
 
 
@@ -68,6 +68,8 @@ def test_failed_tests_keep_the_last_good_version(spark):
     for r in failed.collect():
         assert r.errors == sum(t[0] in (r.mart, *build.RELIES_ON[r.mart]) for t in tests)
         assert r.published == (r.errors == 0)
+    # The tests read the marts that were just built; no model is stored a second time for them.
+    assert {p.rsplit("/", 1)[1] for p in folders(spark, f"{target}/probe/*")} <= {"candidates", "published", "data_quality_report"}
 
     allowed = build.publish_tested(spark, raw, target, warn_only=tests).collect()
     assert all(r.published for r in allowed) and sum(r.warnings for r in allowed) >= len(tests) > 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from revlake.plans import jobs
 from revlake.plans.history import changes
 from revlake.plans.warehouse import marts
-from revlake.sources import csv_load
+from revlake.sources import csv_load, schemas
 from revlake.sources.raw import load_raw, read_source
 from revlake.sources.versions import versions
 from tests.conftest import assert_same_rows, table_dir
@@ -358,3 +358,23 @@ def test_snapshots_of_two_days_and_a_repeat(spark):
         found = changes.apply_snapshot(spark, shot(seats), "id", ["seats"], day(d), path)
     assert sorted(tuple(r) for r in found.drop("seen_on").collect()) == [
         ("s1", 1, dt.date(2024, 1, 1), dt.date(2024, 1, 5), False), ("s1", 3, dt.date(2024, 1, 5), None, True)]
+
+
+def test_a_merge_leaves_days_of_other_accounts_whole(spark, tmp_path):
+    """Subscription s belongs to two accounts; new usage of u touches only the first."""
+    day = dt.date(2025, 3, 1)
+
+    def table(name, rows):
+        fields = schemas.ALL_SOURCES[name]
+        return spark.createDataFrame([tuple(row.get(f.name) for f in fields) for row in rows], fields)
+
+    def usage(*subscriptions):
+        return table("feature_usage", [{"usage_id": s, "subscription_id": s, "usage_date": day, "feature_name": s, "usage_count": 1}
+                                       for s in subscriptions])
+
+    accounts = table("accounts", [{"account_id": a} for a in "AB"])
+    subs = table("subscriptions", [{"subscription_id": s, "account_id": a} for s, a in ("sA", "sB", "tB", "uA")])
+    rest = table("support_tickets", []), table("churn_events", [])
+    changes.store_activity(spark, marts.account_activity_fct(accounts, subs, usage("s", "t"), *rest), f"{tmp_path}/days")
+    merged = changes.merge_new_usage(spark, f"{tmp_path}/days", accounts, subs, usage("s", "t", "u"), *rest, usage("u"), "new")
+    assert {r.account_id: r.total_usage_count for r in merged.collect()} == {"A": 2, "B": 2}

@@ -117,3 +117,41 @@ def test_usage_of_one_load_time_counts_in_any_number_of_batches(spark):
         query.awaitTermination()
     found = usage_daily.daily_with_late_counts(spark, f"{base}/daily", f"{base}/late").collect()
     assert [(r.usage_date, r.usage_rows, r.uses, r.late_rows) for r in found] == [(day, 5, 10, 0)]
+
+
+def _usage(spark, rows):
+    """Usage rows made up for the test, from (usage_id, usage_date, usage_count, ingested_at)."""
+    schema = spark.read.parquet(f"{table_dir('sf0.001')}/feature_usage.parquet").schema
+    names = ("usage_id", "usage_date", "usage_count", "ingested_at")
+    return [tuple(({"subscription_id": "s", "feature_name": "f"} | dict(zip(names, r))).get(f.name) for f in schema) for r in rows], schema
+
+
+def test_usage_is_added_up_before_it_is_shuffled(spark):
+    day, loaded = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 12)
+    rows, schema = _usage(spark, [("u", day, 2, loaded)] * 2000 + [("end", None, None, loaded + dt.timedelta(days=60))])
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/in")
+    daily, late = usage_daily.start(spark, f"{base}/in", f"{base}/daily", f"{base}/late", f"{base}/ckpt")
+    for query in (daily, late):
+        query.awaitTermination()
+        assert all(not p.stateOperators for p in query.recentProgress)
+    found = usage_daily.daily_with_late_counts(spark, f"{base}/daily", f"{base}/late").collect()
+    assert [(r.usage_rows, r.uses, r.errors, r.late_rows) for r in found] == [(2000, 4000, None, 0)]
+
+
+def test_days_close_once_and_stay_closed(spark):
+    """A row of a closed day that comes in a later batch changes nothing, nor does a restart."""
+    day, loaded = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 12)
+    base, days = tempfile.mkdtemp(prefix="run-", dir="/tmp"), lambda n: dt.timedelta(days=n)
+
+    def run():
+        for query in usage_daily.start(spark, f"{base}/in", f"{base}/daily", f"{base}/late", f"{base}/ckpt", max_files_per_trigger=1):
+            query.awaitTermination()
+        return sorted((r.usage_date, r.usage_rows, r.uses, r.late_rows) for r in usage_daily.daily_with_late_counts(
+            spark, f"{base}/daily", f"{base}/late").collect())
+
+    _one_file_per_row(spark, *_usage(spark, [("a", day, 1, loaded), ("b", day + days(9), 2, loaded + days(9))]), f"{base}/in")
+    assert run() == [(day, 1, 1, 0)]
+    _one_file_per_row(spark, *_usage(spark, [("c", day, 4, loaded), ("d", day, 8, loaded + days(9)), ("e", None, None, loaded + days(60))]), f"{base}/in")
+    assert run() == [(day, 1, 1, 1), (day + days(9), 1, 2, 0)]
+    assert run() == [(day, 1, 1, 1), (day + days(9), 1, 2, 0)]

@@ -1,12 +1,10 @@
 """Continuous ingestion of usage deliveries into a clean usage table.
 
 Each (usage_id, subscription_id) is written once: its first delivery, the
-one with the earliest ``ingested_at``. A streaming aggregation keeps the
-earliest row of every key in the state store, so each micro-batch only
-looks up its own keys, however long the history. The aggregation also
-records the micro-batch timestamp at which a key was first and last seen;
-a key is new in a batch exactly when both are that batch's timestamp, and
-only new keys are appended.
+one with the earliest ``ingested_at``. A micro-batch first picks the earliest row of
+every key it brings and then leaves out keys that earlier batches have written. The
+clean table itself tells these, so the stream keeps no state beside it: a batch reads
+the table's two key columns and no other.
 
 The sink writes each micro-batch to its own ``batch_id=N`` folder with
 overwrite, so a batch replayed after a failure replaces its own output.
@@ -25,23 +23,16 @@ PAYLOAD = ["usage_date", "feature_name", "usage_count", "usage_duration_secs", "
            "is_beta_feature"]
 
 
-# Version of the state layout (per-key earliest rows); checkpoints written under another
-# version are not resumed, so a layout change starts the stream afresh.
-STATE_VERSION = 1
+# Version of the stored layout; checkpoints written under another version are not
+# resumed, so a layout change starts the stream afresh.
+STATE_VERSION = 2
+KEYS_SCHEMA = "usage_id string, subscription_id string, batch_id long"
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Per key: the earliest delivery so far and the batches it was first and last seen."""
-    earliest = F.min(F.struct("ingested_at", *PAYLOAD)).alias("_first")
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*KEY).agg(earliest,
-                                     F.min("_batch_time").alias("_first_seen"),
-                                     F.max("_batch_time").alias("_last_seen"))
 
-
-def new_rows(batch: DataFrame) -> DataFrame:
-    """Rows of keys first seen in this batch, in the source column order."""
-    fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-    return fresh.select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in PAYLOAD],
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """The earliest row of every key, in the source column order."""
+    first = batch.groupBy(*KEY).agg(F.min(F.struct("ingested_at", *PAYLOAD)).alias("_first"))
+    return first.select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in PAYLOAD],
                         F.col("_first.ingested_at").alias("ingested_at"))
 
 
@@ -52,9 +43,13 @@ def start(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir:
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new_rows(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        new = first_deliveries(batch)
+        if batch_id:
+            stored = batch.sparkSession.read.schema(KEYS_SCHEMA).parquet(table_dir)
+            new = new.join(stored.where(F.col("batch_id") < batch_id), KEY, "left_anti")
+        new.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
-    writer = (first_deliveries(stream).writeStream.outputMode("update").foreachBatch(sink)
+    writer = (stream.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -126,6 +126,16 @@ def _usage(spark, rows):
     return [tuple(({"subscription_id": "s", "feature_name": "f"} | dict(zip(names, r))).get(f.name) for f in schema) for r in rows], schema
 
 
+def test_clean_usage_needs_no_state_beside_its_table(spark):
+    base, loaded = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2025, 3, 1, 12)
+    hour = dt.timedelta(hours=1)
+    _one_file_per_row(spark, *_usage(spark, [("a", None, 1, loaded), ("b", None, 2, loaded + hour), ("a", None, 3, loaded + 2 * hour)]), f"{base}/in")
+    query = usage_ingest.start(spark, f"{base}/in", f"{base}/table", f"{base}/ckpt", max_files_per_trigger=1)
+    query.awaitTermination()
+    assert sorted((r.usage_id, r.usage_count) for r in usage_ingest.read_clean(spark, f"{base}/table").collect()) == [("a", 1), ("b", 2)]
+    assert query.recentProgress and all(not p.stateOperators for p in query.recentProgress)
+
+
 def test_usage_is_added_up_before_it_is_shuffled(spark):
     day, loaded = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 12)
     rows, schema = _usage(spark, [("u", day, 2, loaded)] * 2000 + [("end", None, None, loaded + dt.timedelta(days=60))])

@@ -75,3 +75,17 @@ def test_models_beat_chance_and_gbt_keeps_up(spark):
     accounts = pipeline.activity(raw).where(F.col("activity_date").isNotNull()).select(
         "account_id").distinct().count()
     assert scores.count() == accounts
+
+
+def test_scored_days_come_from_one_pass_over_the_activity(spark):
+    folder, as_of = table_dir("sf0.001"), dt.date(2025, 9, 30)
+    activity = pipeline.activity(load_raw(spark, folder))
+    rows = churn.scoring_rows(activity, as_of)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [usage_id") == 1
+    latest = {}
+    for r in churn.churn_features(activity).collect():
+        if r.activity_date <= as_of and (r.account_id not in latest or r.activity_date > latest[r.account_id].activity_date):
+            latest[r.account_id] = r
+    columns = ["account_id", "activity_date", *churn.ROLLING_FEATURES]
+    assert latest and sorted(map(tuple, rows.select(*columns).collect())) == sorted(map(tuple, latest.values()))

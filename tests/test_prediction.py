@@ -7,6 +7,9 @@ import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from revlake.plans import jobs
@@ -89,3 +92,15 @@ def test_scored_days_come_from_one_pass_over_the_activity(spark):
             latest[r.account_id] = r
     columns = ["account_id", "activity_date", *churn.ROLLING_FEATURES]
     assert latest and sorted(map(tuple, rows.select(*columns).collect())) == sorted(map(tuple, latest.values()))
+
+
+def test_rows_are_scored_as_dense_vectors(spark):
+    # Made-up rows with many zeros, which an assembler turns into sparse vectors.
+    rows = [(int(k % 5 == 0), *[float(k % 5) if c == "total_tickets" else 0.0 for c in churn.FEATURE_COLUMNS]) for k in range(400)]
+    frame = spark.createDataFrame(rows, "label int, " + ", ".join(f"{c} double" for c in churn.FEATURE_COLUMNS))
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=2, maxDepth=2, seed=7)
+    model = Pipeline(stages=[churn._assembler(), gbt]).fit(frame)
+    found, plain = churn.churn_probability(model, frame).collect(), model.transform(frame).collect()
+    assert isinstance(plain[0].features, SparseVector)
+    assert all(isinstance(r.features, DenseVector) for r in found)
+    assert [r.probability for r in found] == [r.probability[1] for r in plain]
